@@ -1,0 +1,59 @@
+"""Plain-Python versions of the parsing rules, used by the tests as brute-force oracles on
+small inputs (row by row on the driver: fine for a few hundred test rows, never for jobs)."""
+
+from __future__ import annotations
+
+import csv
+import io
+import json
+
+NULLS = ("N/A", "")
+
+
+def report_records(content: str) -> list[list[str | None]]:
+    text = content[1:] if content.startswith("﻿") else content
+    parts = text.split("\n", 2)
+    rest = parts[2] if len(parts) == 3 else ""
+    out = []
+    for rec in csv.reader(io.StringIO(rest, newline="")):
+        if not rec:
+            continue
+        out.append([None if f in NULLS else f for f in rec])
+    return out
+
+
+def parse_report(file_id, path, content, n=52):
+    recs = report_records(content)
+    if not recs or "Location" not in recs[0]:
+        return []
+    header = recs[0]
+    loc = header.index("Location")
+    rows = []
+    for pos, rec in enumerate(recs[1 : 1 + n]):
+        location = rec[loc] if loc < len(rec) else None
+        for i, name in enumerate(header):
+            if name == "Location":
+                continue
+            rows.append((file_id, pos, location, name, rec[i] if i < len(rec) else None))
+    return rows
+
+
+def decode_response(status, body):
+    """``(reason, rows)``: reason None for a valid response."""
+    if status != 200:
+        return "status", None
+    if body is None or body.strip() == "":
+        return "empty", None
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "malformed", None
+    if not isinstance(doc, list) or not all(isinstance(r, list) for r in doc):
+        return "malformed", None
+    if not all(c is None or isinstance(c, str) for r in doc for c in r):
+        return "malformed", None
+    if doc:
+        header = doc[0]
+        if len(set(header)) != len(header) or any(len(r) != len(header) for r in doc[1:]):
+            return "shape", None
+    return None, doc
