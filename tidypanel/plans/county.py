@@ -309,3 +309,105 @@ def county_rate_quantiles(county_latest: DataFrame, accuracy: int = 10000) -> Da
     ).select(
         "state", "time", "AGECAT", (F.col("decile") + 1).cast("int").alias("decile"), "value", "counties"
     )
+
+
+# Reference SQL (standard SQL over the landing table ``county_estimates``) stating what the
+# county jobs return; the tests run it on DuckDB and compare.
+_LATEST_RECORDS_SQL = """
+WITH keyed AS (
+  SELECT * FROM county_estimates
+  WHERE GEOID IS NOT NULL AND AGECAT IS NOT NULL AND time IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY GEOID, AGECAT, time ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
+  FROM keyed
+)
+SELECT * FROM ranked WHERE rn = 1
+"""
+
+DISTINCT_COUNTY_RECORDS_SQL = "SELECT DISTINCT * FROM county_estimates"
+
+LATEST_COUNTY_ESTIMATES_SQL = f"""
+WITH latest AS ({_LATEST_RECORDS_SQL})
+SELECT GEOID, AGECAT, CAST(time AS INTEGER) AS time, NAME, STABREV, AGE_DESC, state, county,
+  CAST(CASE WHEN NUI_PT IN ('N/A', '') THEN NULL ELSE NUI_PT END AS BIGINT) AS NUI_PT,
+  CAST(CASE WHEN PCTUI_PT IN ('N/A', '') THEN NULL ELSE PCTUI_PT END AS DOUBLE) AS PCTUI_PT,
+  PCTUI_PT IS NOT DISTINCT FROM 'N/A' AS suppressed, fetched_at, fetch_id
+FROM latest
+"""
+
+_RATES_SQL = """
+WITH latest AS ({latest})
+SELECT
+  CASE WHEN {blank} THEN NULL ELSE NAME END AS NAME,
+  CASE WHEN {blank} THEN NULL ELSE GEOID END AS GEOID,
+  CASE WHEN {blank} THEN NULL ELSE STABREV END AS STABREV,
+  CASE WHEN PCTUI_PT IS NOT DISTINCT FROM 'N/A' OR PCTUI_PT = '' THEN NULL
+       ELSE CAST(PCTUI_PT AS DOUBLE) / 100 END AS percent_uninsured,
+  CASE WHEN {blank} THEN NULL ELSE AGECAT END AS AGECAT,
+  CASE WHEN {blank} THEN NULL ELSE AGE_DESC END AS AGE_DESC,
+  CASE WHEN {blank} THEN NULL ELSE CAST(time AS INTEGER) END AS time,
+  CASE WHEN {blank} THEN NULL ELSE state END AS state,
+  CASE WHEN {blank} THEN NULL ELSE county END AS county
+FROM latest
+"""
+
+COUNTY_SNAPSHOT_SQL = _RATES_SQL.format(
+    latest=_LATEST_RECORDS_SQL.replace(
+        "WHERE GEOID IS NOT NULL", "WHERE time = '2018' AND GEOID IS NOT NULL"
+    ),
+    blank="PCTUI_PT IS NOT DISTINCT FROM 'N/A'",
+)
+COUNTY_RATES_ALL_YEARS_SQL = _RATES_SQL.format(
+    latest=_LATEST_RECORDS_SQL, blank="PCTUI_PT IS NOT DISTINCT FROM 'N/A'"
+)
+COUNTY_RATES_CELL_SCOPE_SQL = _RATES_SQL.format(latest=_LATEST_RECORDS_SQL, blank="FALSE")
+
+COUNTY_SUPPRESSION_SUMMARY_SQL = f"""
+WITH est AS ({LATEST_COUNTY_ESTIMATES_SQL})
+SELECT state, time, count(*) AS records,
+  count(*) FILTER (WHERE suppressed) AS suppressed,
+  count(*) FILTER (WHERE NOT suppressed AND PCTUI_PT IS NULL) AS missing,
+  CAST(count(*) FILTER (WHERE suppressed) AS DOUBLE) / count(*) AS suppressed_share
+FROM est GROUP BY state, time
+"""
+
+RATE_CHANGE_BY_COUNTY_SQL = f"""
+WITH est AS ({LATEST_COUNTY_ESTIMATES_SQL})
+SELECT a.GEOID, a.AGECAT, b.state, a.PCTUI_PT AS pct_2008, b.PCTUI_PT AS pct_2018,
+  b.PCTUI_PT - a.PCTUI_PT AS change
+FROM est a JOIN est b ON a.GEOID = b.GEOID AND a.AGECAT = b.AGECAT
+WHERE a.time = 2008 AND b.time = 2018
+"""
+
+COUNTY_TOP_RATES_SQL = f"""
+WITH est AS ({LATEST_COUNTY_ESTIMATES_SQL}), ranked AS (
+  SELECT state, time, AGECAT, CAST(row_number() OVER (
+      PARTITION BY state, time, AGECAT ORDER BY PCTUI_PT DESC, GEOID ASC) AS INTEGER) AS rank,
+    GEOID, NAME, PCTUI_PT
+  FROM est WHERE PCTUI_PT IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+LATE_COUNTY_PAGES_SQL = """
+SELECT fetch_id, request_id, fetched_at, loaded_at, count(DISTINCT pos) AS records,
+  (epoch_us(loaded_at) - epoch_us(fetched_at)) / 3.6e9 AS delay_hours
+FROM county_estimates
+WHERE loaded_at > fetched_at + INTERVAL 24 HOUR
+GROUP BY fetch_id, request_id, fetched_at, loaded_at
+"""
+
+COUNTY_REVISIONS_SQL = """
+WITH fetches AS (
+  SELECT DISTINCT GEOID, AGECAT, CAST(time AS INTEGER) AS time, fetch_id, fetched_at,
+    CAST(CASE WHEN PCTUI_PT IN ('N/A', '') THEN NULL ELSE PCTUI_PT END AS DOUBLE) AS pct
+  FROM county_estimates
+  WHERE GEOID IS NOT NULL AND AGECAT IS NOT NULL AND time IS NOT NULL
+), ordered AS (
+  SELECT *, lag(pct) OVER w AS old_pct, row_number() OVER w AS n
+  FROM fetches WINDOW w AS (PARTITION BY GEOID, AGECAT, time ORDER BY fetched_at, fetch_id)
+)
+SELECT GEOID, AGECAT, time, fetch_id, fetched_at, old_pct, pct AS new_pct
+FROM ordered WHERE n > 1 AND pct IS DISTINCT FROM old_pct
+"""

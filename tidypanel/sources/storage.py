@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidypanel.operators.latest import latest_by_key
 
@@ -68,7 +69,7 @@ def table_root(spark: SparkSession, name: str, source: str) -> str:
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return (
-            spark.read.schema("version long, data string, token string")
+            spark.read.schema("version long, data string, token string, schema string")
             .option("recursiveFileLookup", "true")
             .json(f"{root}/_commits")
         )
@@ -93,19 +94,29 @@ def committed_tokens(spark: SparkSession, root: str) -> set[str]:
     return {r.token for r in commits.select("token").collect()}
 
 
-def _commit(spark: SparkSession, root: str, version: int, data: str, token: str) -> None:
-    record = json.dumps({"version": version, "data": data, "token": token})
+def _commit(
+    spark: SparkSession, root: str, version: int, data: str, token: str, schema: str | None = None
+) -> None:
+    record = json.dumps({"version": version, "data": data, "token": token, "schema": schema})
     spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{root}/_commits/{version:020d}")
 
 
+def _read_version(spark: SparkSession, root: str, commit: dict) -> DataFrame:
+    reader = spark.read
+    if commit.get("schema"):
+        # The stored schema keeps partition columns such as state codes as text.
+        reader = reader.schema(StructType.fromJson(json.loads(commit["schema"])))
+    return reader.parquet(f"{root}/{commit['data']}")
+
+
 def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of a keyed table, or None before its first commit."""
     commit = last_commit(spark, root)
     if commit is None:
         return None
-    return spark.read.parquet(f"{root}/{commit['data']}")
+    return _read_version(spark, root, commit)
 
 
 def merge_keyed(
@@ -126,7 +137,7 @@ def merge_keyed(
     cuts the lineage.
     """
     commit = last_commit(spark, root)
-    current = None if commit is None else spark.read.parquet(f"{root}/{commit['data']}")
+    current = None if commit is None else _read_version(spark, root, commit)
     columns = increment.columns
     combined = increment if current is None else current.select(*columns).unionByName(increment)
     payload = [c for c in columns if c not in set(keys) | set(order)]
@@ -137,8 +148,9 @@ def merge_keyed(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/{data}")
-    _commit(spark, root, version, data, token)
-    return spark.read.parquet(f"{root}/{data}")
+    schema = merged.schema.json()
+    _commit(spark, root, version, data, token, schema)
+    return _read_version(spark, root, {"data": data, "schema": schema}).select(*columns)
 
 
 def append_batch(
@@ -153,7 +165,7 @@ def append_batch(
     version = 1 if commit is None else commit["version"] + 1
     data = f"data/b{version:06d}-{uuid.uuid4().hex[:8]}"
     batch.write.mode("errorifexists").parquet(f"{root}/{data}")
-    _commit(spark, root, version, data, token)
+    _commit(spark, root, version, data, token, batch.schema.json())
     return True
 
 
