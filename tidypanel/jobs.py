@@ -456,30 +456,33 @@ def county_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- outputs
 
 
-def chart_tables(spark: SparkSession, source_dir: str):
-    """The ten chart tables in publishing order, as (output name, plan builder)."""
-    builders = [
-        race_snapshot,
-        overall_trend,
-        coverage_comparison,
-        coverage_mix_total,
-        rate_by_income_band,
-        enrollment_share_by_age,
-        enrollment_count_by_age,
-        uninsured_share_by_age,
-        eligibility_history,
-        county_snapshot,
-    ]
-    return [
-        (name, (lambda b=b: b(spark, source_dir)))
-        for name, b in zip(publish.CHART_OUTPUTS, builders)
-    ]
-
-
 def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the ten chart tables and publish them as CSV folders, all or nothing."""
+    """Compute the ten chart tables and publish them as CSV folders, all or nothing.
+
+    The decoded state estimates feed four of the tables (directly or through the state-code
+    lookup), so they are computed once and kept in executor memory for the run."""
     root = storage.table_root(spark, "chart_tables", source_dir)
-    return publish.publish_tables(spark, root, chart_tables(spark, source_dir))
+    estimates = _state(spark, source_dir).persist()
+    trend = state.overall_trend(estimates)
+    fips = state.fips_lookup(trend)
+    files = _files(spark, source_dir)
+    county_rows = _county(spark, source_dir)
+    tables = [
+        ("df_county_viz_2018", lambda: state.race_snapshot(estimates)),
+        ("df_all_2008_2018", lambda: trend),
+        ("coverage_type_2018", lambda: reports.coverage_comparison(files, fips)),
+        ("coverage_type_natl", lambda: reports.coverage_mix_total(files)),
+        ("uninsured_fpl", lambda: reports.rate_by_income_band(files, fips)),
+        ("medicaid_age_perc_natl", lambda: reports.enrollment_share_by_age(files)),
+        ("medicaid_age_num_natl", lambda: reports.enrollment_count_by_age(files)),
+        ("uninsured_age_natl", lambda: reports.uninsured_share_by_age(files)),
+        ("elig_limits_long", lambda: reports.eligibility_history(files)),
+        ("df_county", lambda: county.county_snapshot(county_rows)),
+    ]
+    try:
+        return publish.publish_tables(spark, root, tables)
+    finally:
+        estimates.unpersist()
 
 
 def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -144,6 +144,10 @@ def merge_keyed(
     merged = latest_by_key(combined, keys, order, payload).select(*columns)
     version = 1 if commit is None else commit["version"] + 1
     data = f"data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        # One writer per partition value (split again by adaptive execution when a value is
+        # skewed), instead of every task writing a small file into every partition folder.
+        merged = merged.hint("rebalance", *partition_by)
     writer = merged.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -38,6 +38,16 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+# Tables holding whole documents per row: parsing them is CPU-heavy, so a scan with fewer
+# splits than task slots (one large row group) is spread out before parsing.
+DOCUMENT_TABLES = ("api_responses", "report_files")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a landing table from ``source_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    if name in DOCUMENT_TABLES:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
