@@ -112,3 +112,17 @@ def test_rejection_reasons_in_order(spark):
     assert got == {1: "status", 2: "status", 3: "empty", 4: "malformed", 5: "malformed", 6: "shape", 7: "shape"}
     rows = api.decode_records(df, fields=("a", "b", "c")).collect()
     assert [(r.response_id, r.pos, r.a, r.b, r.c) for r in rows] == [(8, 0, "1", None, None)]
+
+
+def test_editions_skip_downloads_without_cells(spark):
+    # Made-up downloads of one path: the newest has a header but no records after it.
+    full = '"T"\n"F"\nLocation,A\nUnited States,1\n'
+    header_only = '"T"\n"F"\nLocation,A\n\n'
+    only_location = '"T"\n"F"\nLocation\nUnited States\n'
+    df = spark.createDataFrame(
+        [(1, "reports/r.csv", 1, full), (2, "reports/r.csv", 2, header_only), (3, "reports/r.csv", 3, only_location)],
+        "file_id bigint, path string, t int, content string",
+    ).withColumn("downloaded_at", F.timestamp_seconds("t")).drop("t")
+    assert {r.file_id for r in reports.parse_report_files(df).collect()} == {1}
+    got = reports.latest_report_editions(df).collect()
+    assert [(r.file_id, r.downloads) for r in got] == [(1, 3)]

@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that a strict numeric cast accepts: optional sign, digits, optional fraction, optional
-# exponent. No surrounding white space.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional fraction, optional exponent, with
+# nothing around it (``\z`` is the very end; ``$`` would also match before a final newline).
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -19,7 +19,7 @@ from tidypanel.sources.reports import (
     BODY_RECORDS,
     KEY_COLUMN,
     body_records,
-    csv_header,
+    gives_rows,
     is_empty_file,
     parse_report_files,
     with_records,
@@ -131,14 +131,9 @@ def location_name_audit(files: DataFrame, fips: DataFrame) -> DataFrame:
 def report_revisions(files: DataFrame) -> DataFrame:
     """Downloads whose set of (location, column, value) cells differs from the previous
     download of the same path; layout-only changes give no row."""
-    editions = files.select(
-        "file_id",
-        "path",
-        "downloaded_at",
-        F.coalesce(F.array_contains(csv_header("content"), F.lit(KEY_COLUMN)), F.lit(False)).alias(
-            "ok"
-        ),
-    ).where("ok")
+    editions = files.select("file_id", "path", "downloaded_at", gives_rows("content").alias("ok")).where(
+        "ok"
+    )
     w = Window.partitionBy("path").orderBy("downloaded_at", "file_id")
     pairs = editions.select(
         "path", "file_id", F.lag("file_id").over(w).alias("previous_file_id")
@@ -177,12 +172,7 @@ def report_download_summary(files: DataFrame, quarantine: DataFrame) -> DataFram
     """Per path: downloads, parseable downloads, flagged downloads, first and last download."""
     flagged = quarantine.select("file_id", F.lit(1).alias("flagged"))
     base = files.select(
-        "file_id",
-        "path",
-        "downloaded_at",
-        F.coalesce(F.array_contains(csv_header("content"), F.lit(KEY_COLUMN)), F.lit(False)).alias(
-            "ok"
-        ),
+        "file_id", "path", "downloaded_at", gives_rows("content").alias("ok")
     ).join(flagged, "file_id", "left")
     return base.groupBy("path").agg(
         F.count(F.lit(1)).alias("downloads"),

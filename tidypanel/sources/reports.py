@@ -83,6 +83,20 @@ def csv_header(
     return F.when(first != F.lit(""), _fields(first, null_tokens))
 
 
+def gives_rows(content: Column | str) -> Column:
+    """True when parsing the download yields cells: its header names ``Location`` and some other
+    column, and at least one record follows the header. Reads only the first two records."""
+    header = csv_header(content)
+    rest = strip_preamble(content)
+    second = rf"^(?:\r?\n)*+(?:\"[^\"]*+\"|[^\"\r\n]++)++\r?\n(?:\r?\n)*+[^\r\n]"
+    return F.coalesce(
+        F.array_contains(header, F.lit(KEY_COLUMN))
+        & F.exists(header, lambda h: ~h.eqNullSafe(F.lit(KEY_COLUMN)))
+        & rest.rlike(second),
+        F.lit(False),
+    )
+
+
 def is_empty_file(content: Column | str) -> Column:
     """No text after an optional byte-order mark."""
     content = F.col(content) if isinstance(content, str) else content
@@ -194,20 +208,13 @@ def report_period(path: Column | str) -> Column:
 
 
 def latest_report_editions(files: DataFrame) -> DataFrame:
-    """Current edition of every path: the parseable download with the greatest
-    ``downloaded_at`` (ties: greater ``file_id``).
+    """Current edition of every path: among the downloads that parse to at least one cell, the
+    one with the greatest ``downloaded_at`` (ties: greater ``file_id``).
 
     Columns: ``path, file_id, downloaded_at, downloads, period``; ``downloads`` counts every
     download of the path, unparseable ones included. One small aggregate per path.
     """
-    flagged = files.select(
-        "file_id",
-        "path",
-        "downloaded_at",
-        F.coalesce(
-            F.array_contains(csv_header("content"), F.lit(KEY_COLUMN)), F.lit(False)
-        ).alias("parseable"),
-    )
+    flagged = files.select("file_id", "path", "downloaded_at", gives_rows("content").alias("parseable"))
     latest = F.max(
         F.when(F.col("parseable"), F.struct("downloaded_at", "file_id"))
     ).alias("latest")
