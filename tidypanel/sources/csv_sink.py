@@ -1,6 +1,7 @@
 """CSV output: a header line, the columns in order, no index column, empty fields for nulls,
 codes as text with their leading zeros, doubles in plain decimal notation, and quoting that
-lets labels with commas or quotes read back unchanged."""
+lets labels with commas or quotes read back unchanged. (An empty string reads back as null, like
+a null; the parsers never produce empty strings.)"""
 
 from __future__ import annotations
 
