@@ -34,7 +34,9 @@ def _county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return state.latest_state_estimates(api.decode_records(_responses(spark, source_dir)))
+    # Copies of a response collapse in the latest-record aggregate: no separate de-duplication.
+    records = api.decode_records(_responses(spark, source_dir), deduplicate=False)
+    return state.latest_state_estimates(records)
 
 
 def _trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def latest_state_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
         responses = responses.where(F.col("response_id") > F.lit(int(commit["token"])))
     top = responses.agg(F.max("response_id")).first()[0]
     if top is not None:
-        candidates = state.typed_state_candidates(api.decode_records(responses))
+        candidates = state.typed_state_candidates(api.decode_records(responses, deduplicate=False))
         storage.merge_keyed(
             spark,
             root,

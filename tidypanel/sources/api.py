@@ -34,9 +34,8 @@ _TEXT_ARRAY_SHAPES = ("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>", "ARRAY<VOID>
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``. Stored copies are identical in every column, so a hash
-    distinct over all columns (combined map-side) keeps exactly one of them."""
-    return responses.distinct()
+    """One row per ``response_id``; stored copies are identical, so any copy will do."""
+    return responses.dropDuplicates(["response_id"])
 
 
 def _shape_ok(doc: Column, body: Column) -> Column:
@@ -95,9 +94,12 @@ def decode_records(
     """One text row per record of every valid response, cells bound by the response's header.
 
     Columns: ``response_id, request_id, fetched_at, pos`` and one column per name in
-    ``fields`` (null when the header lacks it).
+    ``fields`` (null when the header lacks it). Stored copies of a response decode to
+    identical rows; with ``deduplicate`` they are removed after decoding, on the small record
+    rows rather than on the raw bodies. Callers that keep only the latest record per key can
+    skip it, since copies collapse there anyway.
     """
-    src = distinct_responses(responses) if deduplicate else responses
+    src = responses
     # Invalid responses explode an empty array instead of being filtered out: a filter would be
     # pushed below the parse and repeat it once per reference.
     decoded = with_decoded(src)
@@ -111,24 +113,25 @@ def decode_records(
         F.get(F.col("rows"), 0).alias("header"),
         F.posexplode(records).alias("pos", "cells"),
     )
-    return recs.select(
+    out = recs.select(
         "response_id",
         "request_id",
         "fetched_at",
         "pos",
         *[bind_by_name("header", "cells", f).alias(f) for f in fields],
     )
+    return out.distinct() if deduplicate else out
 
 
 def quarantine_responses(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Responses that cannot be decoded: ``response_id, request_id, status, reason``."""
-    src = distinct_responses(responses) if deduplicate else responses
-    return with_decoded(src).select(
+    out = with_decoded(responses).select(
         "response_id",
         "request_id",
         "status",
         F.explode(F.array_compact(F.array("reason"))).alias("reason"),
     )
+    return out.distinct() if deduplicate else out
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
