@@ -19,6 +19,7 @@ import json
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -69,7 +70,9 @@ def table_root(spark: SparkSession, name: str, source: str) -> str:
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return (
-            spark.read.schema("version long, data string, token string, schema string")
+            spark.read.schema(
+                "version long, data string, token string, schema string, parts string"
+            )
             .option("recursiveFileLookup", "true")
             .json(f"{root}/_commits")
         )
@@ -78,7 +81,7 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def last_commit(spark: SparkSession, root: str) -> dict | None:
-    """The newest commit record of a table (``version``, ``data`` folder, ``token``)."""
+    """The newest commit record of a table (``version``, ``data`` folder, ``token``, ...)."""
     commits = _commits(spark, root)
     if commits is None:
         return None
@@ -95,20 +98,41 @@ def committed_tokens(spark: SparkSession, root: str) -> set[str]:
 
 
 def _commit(
-    spark: SparkSession, root: str, version: int, data: str, token: str, schema: str | None = None
+    spark: SparkSession,
+    root: str,
+    version: int,
+    data: str,
+    token: str,
+    schema: str | None = None,
+    parts: dict[str, str] | None = None,
 ) -> None:
-    record = json.dumps({"version": version, "data": data, "token": token, "schema": schema})
+    record = json.dumps(
+        {
+            "version": version,
+            "data": data,
+            "token": token,
+            "schema": schema,
+            "parts": None if parts is None else json.dumps(parts, sort_keys=True),
+        }
+    )
     spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{root}/_commits/{version:020d}")
 
 
-def _read_version(spark: SparkSession, root: str, commit: dict) -> DataFrame:
+def _reader(spark: SparkSession, commit: dict):
     reader = spark.read
     if commit.get("schema"):
-        # The stored schema keeps partition columns such as state codes as text.
+        # The stored schema keeps codes such as state codes as text.
         reader = reader.schema(StructType.fromJson(json.loads(commit["schema"])))
-    return reader.parquet(f"{root}/{commit['data']}")
+    return reader
+
+
+def _read_version(spark: SparkSession, root: str, commit: dict) -> DataFrame:
+    if commit.get("parts"):
+        paths = [f"{root}/{p}" for p in json.loads(commit["parts"]).values()]
+        return _reader(spark, commit).parquet(*paths)
+    return _reader(spark, commit).parquet(f"{root}/{commit['data']}")
 
 
 def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -119,6 +143,13 @@ def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_version(spark, root, commit)
 
 
+_HIDDEN = "_p_"
+
+
+def _part_key(values) -> str:
+    return json.dumps([None if v is None else str(v) for v in values])
+
+
 def merge_keyed(
     spark: SparkSession,
     root: str,
@@ -132,29 +163,80 @@ def merge_keyed(
 
     For every key the row with the greatest ``order`` tuple wins, whether it is already
     stored or new, so a row is replaced only by a later one and merging the same increment
-    twice changes nothing. The merged version is written to a fresh folder (partitioned by
-    ``partition_by``) and then committed; the result is read back from storage, which also
-    cuts the lineage.
+    twice changes nothing. The merged rows are written to a fresh folder and then committed;
+    the result is read back from storage, which also cuts the lineage.
+
+    With ``partition_by`` (columns that are functions of the key) only the partitions the
+    increment touches are read and rewritten; the commit's manifest keeps pointing at the
+    previous folders of every other partition. The touched partition values are the only
+    thing brought to the driver, and their number is bounded by the partitioning, not by the
+    data.
     """
     commit = last_commit(spark, root)
-    current = None if commit is None else _read_version(spark, root, commit)
     columns = increment.columns
-    combined = increment if current is None else current.select(*columns).unionByName(increment)
-    payload = [c for c in columns if c not in set(keys) | set(order)]
-    merged = latest_by_key(combined, keys, order, payload).select(*columns)
     version = 1 if commit is None else commit["version"] + 1
     data = f"data/v{version:06d}-{uuid.uuid4().hex[:8]}"
-    if partition_by:
-        # One writer per partition value (split again by adaptive execution when a value is
-        # skewed), instead of every task writing a small file into every partition folder.
-        merged = merged.hint("rebalance", *partition_by)
-    writer = merged.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{data}")
+    payload = [c for c in columns if c not in set(keys) | set(order)]
+
+    if not partition_by:
+        current = None if commit is None else _read_version(spark, root, commit)
+        combined = increment if current is None else current.select(*columns).unionByName(increment)
+        merged = latest_by_key(combined, keys, order, payload).select(*columns)
+        merged.write.mode("errorifexists").parquet(f"{root}/{data}")
+        schema = merged.schema.json()
+        _commit(spark, root, version, data, token, schema)
+        return _read_version(spark, root, {"data": data, "schema": schema})
+
+    parts = {} if commit is None or not commit.get("parts") else json.loads(commit["parts"])
+    touched = [_part_key(r) for r in increment.select(*partition_by).distinct().collect()]
+    old_paths = [f"{root}/{parts[k]}" for k in touched if k in parts]
+    combined = increment
+    if old_paths:
+        current = _reader(spark, commit).parquet(*old_paths).select(*columns)
+        combined = current.unionByName(increment)
+    merged = latest_by_key(combined, keys, order, payload).select(*columns)
+    hidden = {f"{_HIDDEN}{c}": F.col(c) for c in partition_by}
+    # Partition folders carry copies of the partition columns, so each folder's files hold
+    # complete rows and folders of different versions can be read together. One writer per
+    # partition value (split again by adaptive execution when a value is skewed).
+    (
+        merged.withColumns(hidden)
+        .hint("rebalance", *hidden)
+        .write.mode("errorifexists")
+        .partitionBy(*hidden)
+        .parquet(f"{root}/{data}")
+    )
+    for folder in _leaf_folders(spark, f"{root}/{data}", len(partition_by)):
+        parts[_part_key(_folder_values(folder))] = f"{data}/{folder}"
     schema = merged.schema.json()
-    _commit(spark, root, version, data, token, schema)
-    return _read_version(spark, root, {"data": data, "schema": schema}).select(*columns)
+    _commit(spark, root, version, data, token, schema, parts)
+    return _read_version(spark, root, {"data": data, "schema": schema, "parts": json.dumps(parts)})
+
+
+def _leaf_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Relative paths of the partition folders ``depth`` levels below ``path``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = jvm.org.apache.hadoop.fs.Path(path + "/*" * depth)
+    statuses = fs.globStatus(pattern) or []
+    prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
+    out = []
+    for st in statuses:
+        if st.isDirectory():
+            full = st.getPath().toString()
+            out.append(
+                full[len(prefix):] if full.startswith(prefix) else "/".join(full.split("/")[-depth:])
+            )
+    return out
+
+
+def _folder_values(folder: str) -> list[str | None]:
+    values = []
+    for level in folder.split("/"):
+        raw = unquote(level.split("=", 1)[1])
+        values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
+    return values
 
 
 def append_batch(
