@@ -143,3 +143,21 @@ def test_decimal_text_and_plain_decimal(spark):
     nums = spark.createDataFrame([(0.0001,), (1.5e7,), (0.25,)], "d double")
     texts = [r[0] for r in nums.select(plain_decimal("d")).collect()]
     assert all("E" not in t for t in texts) and [float(t) for t in texts] == [0.0001, 1.5e7, 0.25]
+
+
+def test_previous_in_time_matches_lag(spark):
+    from pyspark.sql import Window
+
+    from tidypanel.operators.sequence import previous_in_time
+
+    # Made-up downloads of two paths spread over several hours, with tied times.
+    data = [("a", i, f"2020-01-01 {h:02d}:{m:02d}:00") for i, (h, m) in enumerate(
+        [(0, 5), (0, 5), (0, 50), (3, 1), (3, 2), (9, 0), (23, 59)])]
+    data += [("b", 100 + i, f"2020-01-0{1 + i % 3} 01:00:00") for i in range(6)]
+    df = spark.createDataFrame(data, "path string, file_id bigint, t string").select(
+        "path", "file_id", F.to_timestamp("t").alias("ts")
+    )
+    got = previous_in_time(df, ["path"], "ts", "file_id", "prev").select("file_id", "prev")
+    w = Window.partitionBy("path").orderBy("ts", "file_id")
+    want = df.select("file_id", F.lag("file_id").over(w).alias("prev"))
+    assert sorted(got.collect()) == sorted(want.collect())

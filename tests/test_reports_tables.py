@@ -116,3 +116,22 @@ def test_national_age_tables(spark, request, folder, job, path, drop_total):
                 row = (int(y), g, v) + ((None if v is None else v / 1_000_000,) if drop_total else ())
                 expected.append(row)
     _close(_rows(getattr(jobs, job)(spark, source)), sorted(expected, key=repr))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_report_revisions(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    files = read_table(spark, source, "report_files").collect()
+    by_path = {}
+    for f in files:
+        cells = {(loc, col, val) for _, _, loc, col, val in ref.parse_report(f.file_id, f.path, f.content)}
+        if cells:
+            by_path.setdefault(f.path, []).append(((f.downloaded_at, f.file_id), cells))
+    expected = []
+    for path, downloads in by_path.items():
+        downloads.sort(key=lambda d: d[0])
+        for (prev_key, prev), (key, cur) in zip(downloads, downloads[1:]):
+            added, removed = len(cur - prev), len(prev - cur)
+            if added or removed:
+                expected.append((path, key[1], prev_key[1], added, removed))
+    assert _rows(jobs.report_revisions(spark, source)) == sorted(expected, key=repr)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
-from pyspark.sql.window import Window
 
 from tidypanel.functions.expressions import is_decimal_text
 from tidypanel.operators.rows import is_total
+from tidypanel.operators.sequence import previous_in_time
 from tidypanel.sources.api import with_decoded
 from tidypanel.sources.reports import (
     BODY_RECORDS,
@@ -134,10 +134,11 @@ def report_revisions(files: DataFrame) -> DataFrame:
     editions = files.select("file_id", "path", "downloaded_at", gives_rows("content").alias("ok")).where(
         "ok"
     )
-    w = Window.partitionBy("path").orderBy("downloaded_at", "file_id")
-    pairs = editions.select(
-        "path", "file_id", F.lag("file_id").over(w).alias("previous_file_id")
-    ).where(F.col("previous_file_id").isNotNull())
+    pairs = (
+        previous_in_time(editions, ["path"], "downloaded_at", "file_id", "previous_file_id")
+        .select("path", "file_id", "previous_file_id")
+        .where(F.col("previous_file_id").isNotNull())
+    )
     cells = (
         parse_report_files(files)
         .select("file_id", F.to_json(F.struct("location", "column", "value")).alias("cell"))
