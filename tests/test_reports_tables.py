@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests import reference_impl as ref
+from tests import bruteforce as ref
 from tidypanel import jobs
 from tidypanel.sources.tables import read_table
 

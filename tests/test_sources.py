@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_impl as ref
+from tests import bruteforce as ref
 from tidypanel.sources import api, reports
 from tidypanel.sources.tables import read_table
 

@@ -128,4 +128,6 @@ def plain_decimal(c: str | Column) -> Column:
         .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n)))
     )
     plain = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
+    # Drop the zeros the exponent shift leaves after the last significant fraction digit.
+    plain = F.regexp_replace(plain, r"(\.[0-9]*[1-9])0+$", "$1")
     return F.when(s.contains("E"), plain).otherwise(s)
