@@ -213,9 +213,12 @@ def parse_report_files(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = storage.read_batches(spark, root, schema)
     done = stored.select("file_id").distinct()
     fresh = _files(spark, source_dir).join(done, "file_id", "left_anti")
-    cells = report_files.parse_report_files(fresh)
-    if not cells.isEmpty():
-        storage.append_batch(spark, root, cells, token=f"run-{_uid()}")
+    cells = report_files.parse_report_files(fresh).persist()
+    try:
+        if not cells.isEmpty():
+            storage.append_batch(spark, root, cells, token=f"run-{_uid()}")
+    finally:
+        cells.unpersist()
     return storage.read_batches(spark, root, schema)
 
 
