@@ -103,13 +103,14 @@ def test_rejection_reasons_in_order(spark):
         (6, 200, '[["a","a"],["1","2"]]'),
         (7, 200, '[["a","b"],["1"]]'),
         (8, 200, '[["a","b"],["1",null]]'),
+        (9, 200, '[["a","b"],null]'),
     ]
     df = spark.createDataFrame(
         [(i, 10 + i, "q", s, b) for i, s, b in bodies],
         "response_id bigint, request_id bigint, request string, status int, body string",
     ).withColumn("fetched_at", F.current_timestamp())
     got = {r.response_id: r.reason for r in api.quarantine_responses(df).collect()}
-    assert got == {1: "status", 2: "status", 3: "empty", 4: "malformed", 5: "malformed", 6: "shape", 7: "shape"}
+    assert got == {1: "status", 2: "status", 3: "empty", 4: "malformed", 5: "malformed", 6: "shape", 7: "shape", 9: "malformed"}
     rows = api.decode_records(df, fields=("a", "b", "c")).collect()
     assert [(r.response_id, r.pos, r.a, r.b, r.c) for r in rows] == [(8, 0, "1", None, None)]
 

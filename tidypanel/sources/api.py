@@ -60,6 +60,8 @@ def with_rows(responses: DataFrame, body: str = "body") -> DataFrame:
         _shape_ok(F.col("_doc"), F.col(body)),
         F.try_variant_get(F.col("_doc"), "$", "array<array<string>>"),
     )
+    # A JSON null in place of a whole record is not an array of text.
+    rows = F.when(~F.exists(rows, lambda r: r.isNull()), rows)
     return doc.withColumn("rows", rows).drop("_doc")
 
 
