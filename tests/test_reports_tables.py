@@ -135,3 +135,61 @@ def test_report_revisions(spark, request, folder):
             if added or removed:
                 expected.append((path, key[1], prev_key[1], added, removed))
     assert _rows(jobs.report_revisions(spark, source)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_report_files(spark, request, folder):
+
+    source = request.getfixturevalue(folder)
+    names = {r.NAME for r in jobs.latest_state_estimates(spark, source).select("NAME").distinct().collect()}
+    expected = []
+    for f in read_table(spark, source, "report_files").collect():
+        text = f.content[1:] if f.content.startswith("﻿") else f.content
+        recs = ref.report_records(f.content)
+        if text == "":
+            reason = "empty"
+        elif not recs or "Location" not in recs[0]:
+            reason = "no_location"
+        else:
+            header, body = recs[0], recs[1:53]
+            locs = [ref.bind(header, r, "Location") for r in body]
+            if len(body) < 52:
+                reason = "few_records"
+            elif "United States" not in locs:
+                reason = "missing_total"
+            elif any(loc != "United States" and loc not in names for loc in locs):
+                reason = "unknown_location"
+            else:
+                reason = None
+        if reason:
+            expected.append((f.file_id, f.path, reason))
+    assert _rows(jobs.quarantine_report_files(spark, source)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_invalid_numeric_cells_and_split(spark, request, folder):
+    import re
+
+    source = request.getfixturevalue(folder)
+    pattern = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+    invalid, sides = [], {}
+    for f in read_table(spark, source, "report_files").collect():
+        recs = ref.report_records(f.content)
+        if not recs or "Location" not in recs[0]:
+            continue
+        header = recs[0]
+        for pos, rec in enumerate(recs[1:53]):
+            loc = ref.bind(header, rec, "Location")
+            side = "total" if loc == "United States" else "detail"
+            sides[(f.file_id, side)] = sides.get((f.file_id, side), 0) + 1
+            for i, name in enumerate(header):
+                value = rec[i] if i < len(rec) else None
+                if name in ("Location", "Footnotes") or value is None or value == "<.01":
+                    continue
+                if f.path == "reports/medicaid_expansion_enrollment.csv" and i == 1:
+                    continue
+                if not pattern.fullmatch(value):
+                    invalid.append((f.file_id, pos, name, value))
+    assert _rows(jobs.invalid_numeric_cells(spark, source)) == sorted(invalid, key=repr)
+    expected_sides = sorted(((k[0], k[1], v) for k, v in sides.items()), key=repr)
+    assert _rows(jobs.split_total_rows(spark, source)) == expected_sides
