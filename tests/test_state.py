@@ -87,3 +87,49 @@ def test_rate_change_extremes(spark, mid_dir):
     high = min(changes, key=lambda r: (-r.change, r.state))
     got = {r.role: r.state for r in jobs.rate_change_extremes(spark, mid_dir).collect()}
     assert got == {"largest_decrease": low.state, "smallest_decrease": high.state}
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
+def test_pending_requests(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    responses = read_table(spark, source, "api_responses").collect()
+    usable, attempts = set(), {}
+    for r in responses:
+        attempts.setdefault(r.request_id, set()).add(r.response_id)
+        if ref.decode_response(r.status, r.body)[0] is None:
+            usable.add(r.request_id)
+    loaded = {r.request_id for r in read_table(spark, source, "county_estimates").select("request_id").distinct().collect()}
+    expected = []
+    for q in read_table(spark, source, "api_requests").collect():
+        done = q.request_id in usable if q.geo_level == "state" else q.request_id in loaded
+        if not done:
+            n = len(attempts.get(q.request_id, ())) if q.geo_level == "state" else 0
+            expected.append((q.request_id, q.request, q.geo_level, q.state, q.time_from, n))
+    got = sorted((tuple(r) for r in jobs.pending_requests(spark, source).collect()), key=repr)
+    assert got == sorted(expected, key=repr)
+
+
+def test_location_name_audit(spark, odd_dir):
+    import unicodedata
+
+    from tidypanel.sources.reports import parse_report_files
+
+    names = {r.NAME for r in jobs.fips_lookup(spark, odd_dir).collect() if r.NAME is not None}
+    cells = parse_report_files(read_table(spark, odd_dir, "report_files")).select("file_id", "location").distinct().collect()
+    files = {}
+    for c in cells:
+        if c.location is not None:
+            files.setdefault(c.location, set()).add(c.file_id)
+
+    def norm(s):
+        return unicodedata.normalize("NFC", s).strip()
+
+    expected = sorted(
+        (loc, n, len(ids))
+        for loc, ids in files.items()
+        if loc not in names
+        for n in names
+        if norm(n) == norm(loc)
+    )
+    got = sorted(tuple(r) for r in jobs.location_name_audit(spark, odd_dir).collect())
+    assert got == expected and got
