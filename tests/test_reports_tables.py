@@ -193,3 +193,88 @@ def test_invalid_numeric_cells_and_split(spark, request, folder):
     assert _rows(jobs.invalid_numeric_cells(spark, source)) == sorted(invalid, key=repr)
     expected_sides = sorted(((k[0], k[1], v) for k, v in sides.items()), key=repr)
     assert _rows(jobs.split_total_rows(spark, source)) == expected_sides
+
+
+def _fips(spark, source):
+    from tests.test_state import expected_estimates
+
+    return {(e[5], e[1]) for e in expected_estimates(spark, source) if e[0] == "race" and e[4] == "All Races"}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_income_bands(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    editions = _editions(spark, source)
+    header, body = editions["reports/uninsured_by_fpl_2018.csv"]
+    bands = ("Under 100%", "100-199%", "200-399%", "400%+")
+    flags = {r[0]: r[1] for r in ref.expansion_rows(editions) if r[0] != "United States"}
+    codes = _fips(spark, source)
+    detail, national = [], []
+    for rec in body:
+        loc = ref.bind(header, rec, "Location")
+        for b in bands:
+            v = ref.to_float(ref.bind(header, rec, b))
+            if loc == "United States":
+                national.append((b, v))
+            elif loc in flags:
+                detail += [(loc, b, v, flags[loc], code) for name, code in codes if name == loc]
+    _close(_rows(jobs.rate_by_income_band(spark, source)), sorted(detail, key=repr))
+    _close(_rows(jobs.income_band_national(spark, source)), sorted(national, key=repr))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_coverage_comparison(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    editions = _editions(spark, source)
+    flags = {r[0]: r[1] for r in ref.expansion_rows(editions) if r[0] != "United States"}
+    codes = _fips(spark, source)
+    expected = [
+        (r["Location"], r["Employer"], r["Medicaid"], r["Uninsured"], r["year"], r["Other"], flags[r["Location"]], name, code)
+        for r in ref.coverage_rows(editions)
+        if r["Location"] != "United States" and r["Location"] in flags and r["year"] in (2008, 2018)
+        for name, code in codes
+        if name == r["Location"]
+    ]
+    _close(_rows(jobs.coverage_comparison(spark, source)), sorted(expected, key=repr))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_age_panel_by_location(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    editions = _editions(spark, source)
+    groups = ("Adults 19-64", "Children 0-18", "Total")
+    expected = []
+    for path in (
+        "reports/medicaid_age_percent.csv",
+        "reports/medicaid_age_number.csv",
+        "reports/uninsured_by_age_2008_2019.csv",
+    ):
+        header, body = editions[path]
+        years = list(dict.fromkeys(h.split("__")[0] for h in header if h != "Location"))
+        for rec in body:
+            loc = ref.bind(header, rec, "Location")
+            if loc == "United States":
+                continue
+            for y in years:
+                vals = [ref.to_float(ref.bind(header, rec, f"{y}__{g}")) for g in groups]
+                if any(v is not None for v in vals):
+                    expected.append((path[8:-4], loc, int(y), *vals))
+    _close(_rows(jobs.age_panel_by_location(spark, source)), sorted(expected, key=repr))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_report_editions(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    files = read_table(spark, source, "report_files").collect()
+    best, counts = {}, {}
+    for f in files:
+        counts[f.path] = counts.get(f.path, 0) + 1
+        if ref.parse_report(f.file_id, f.path, f.content):
+            key = (f.downloaded_at, f.file_id)
+            best[f.path] = max(best.get(f.path, key), key)
+    expected = []
+    for path, (ts, fid) in best.items():
+        name = path.rsplit("/", 1)[-1]
+        period = int(name[18:22]) if name.startswith("coverage_by_state_") else None
+        expected.append((path, fid, ts, counts[path], period))
+    assert _rows(jobs.latest_report_editions(spark, source)) == sorted(expected, key=repr)
