@@ -20,7 +20,9 @@ def test_csv_round_trip(spark, tmp_path):
     )
     path = str(tmp_path / "out")
     write_csv(df, path)
-    write_csv(df, path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    write_csv(df, path, mode="overwrite")
     back = read_csv_text(spark, path, df.columns)
     expected = csv_ready(df)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

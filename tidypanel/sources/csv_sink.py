@@ -41,8 +41,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a result as a CSV folder (replacing what is there by default)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a result as a CSV folder. An existing folder is an error unless the caller asks
+    for ``mode="overwrite"``."""
     csv_ready(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

@@ -170,9 +170,13 @@ def body_records(files: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
     per file, so a file with fewer than ``n`` body records lets note records in (as a
     positional reader does).
     """
+    return body_from_records(with_records(files), n)
+
+
+def body_from_records(recs: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
+    """``body_records`` for downloads that already carry ``records`` (``with_records``)."""
     # Unparseable downloads explode an empty array rather than being filtered out, so the
     # predicate is not pushed below the parse (which would parse every file twice).
-    recs = with_records(files)
     body = F.when(F.col("parseable"), F.slice("records", 2, n))
     rows = recs.select(
         "file_id",
@@ -187,7 +191,12 @@ def body_records(files: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
 def parse_report_files(files: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
     """Long cells of every parseable download: one row per body record and header column
     other than ``Location``: ``file_id, path, downloaded_at, pos, location, column, value``."""
-    body = body_records(files, n)
+    return cells_from_records(with_records(files), n)
+
+
+def cells_from_records(recs: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
+    """``parse_report_files`` for downloads that already carry ``records``."""
+    body = body_from_records(recs, n)
     cells = F.filter(
         F.transform(
             "header",

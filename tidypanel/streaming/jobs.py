@@ -109,14 +109,16 @@ def stream_parse_reports(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         token = str(batch_id)
-        storage.append_batch(spark, cells_root, report_files.parse_report_files(batch), token)
-        flagged = report_files.with_records(batch).select(
+        recs = report_files.with_records(batch).persist()
+        storage.append_batch(spark, cells_root, report_files.cells_from_records(recs), token)
+        flagged = recs.select(
             "file_id",
             "path",
             "downloaded_at",
             F.explode(F.array_compact(F.array(F.when(~F.col("parseable"), F.lit(1))))).alias("_s"),
         ).drop("_s")
         storage.append_batch(spark, skipped_root, flagged, token)
+        recs.unpersist()
 
     _run(source.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
     return storage.read_batches(spark, cells_root, CELLS_SCHEMA)
