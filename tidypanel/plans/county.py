@@ -236,8 +236,14 @@ def county_name_parts(county_latest: DataFrame, fips: DataFrame) -> DataFrame:
     )
 
 
-def county_top_rates(county_latest: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest rates per state, year and age group (ties: smaller GEOID first)."""
+def county_top_rates(county_latest: DataFrame, k: int = 10, salts: int | None = None) -> DataFrame:
+    """The ``k`` highest rates per state, year and age group (ties: smaller GEOID first).
+
+    Groups are first ranked in ``salts`` slices (default: the session's shuffle partition
+    count, so even one group holding a third of the rows spreads over every task)."""
+    if salts is None:
+        spark = county_latest.sparkSession
+        salts = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rated = county_latest.where(F.col("PCTUI_PT").isNotNull()).select(
         "state", "time", "AGECAT", "GEOID", "NAME", "PCTUI_PT"
     )
@@ -247,6 +253,7 @@ def county_top_rates(county_latest: DataFrame, k: int = 10) -> DataFrame:
         [F.col("PCTUI_PT").desc(), F.col("GEOID").asc()],
         k,
         salt_on="GEOID",
+        salts=salts,
     )
     return top.select("state", "time", "AGECAT", "rank", "GEOID", "NAME", "PCTUI_PT")
 
