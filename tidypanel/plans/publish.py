@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ def publish_tables(
     spark: SparkSession,
     root: str,
     tables: Sequence[tuple[str, Callable[[], DataFrame]]],
+    parallel: int = 4,
 ) -> DataFrame:
     """Write every table as a CSV folder of one new run under ``root`` and then commit the run.
 
@@ -37,12 +39,18 @@ def publish_tables(
     rerun writes the same files. Returns ``output, rows`` counted from the written files.
     """
     run = f"runs/{uuid.uuid4().hex}"
-    counts = []
-    for name, build in tables:
+
+    def write_one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, build = item
         path = f"{root}/{run}/{name}"
         df = build()
         write_csv(df, path, mode="errorifexists")
-        counts.append((name, read_csv_text(spark, path, df.columns).count()))
+        return name, read_csv_text(spark, path, df.columns).count()
+
+    # The tables are independent Spark jobs; submitting a few at once keeps the cluster busy
+    # while small tables finish. Any failure propagates before the commit below.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        counts = list(pool.map(write_one, tables))
     commit = last_commit(spark, root)
     version = 1 if commit is None else commit["version"] + 1
     _commit(spark, root, version, run, "publish")
