@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_lookup(df: DataFrame, columns: Sequence[str]) -> DataFrame:

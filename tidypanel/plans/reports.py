@@ -24,7 +24,6 @@ from tidypanel.operators.reshape import melt_columns, stack_compound_records, st
 from tidypanel.operators.rows import is_total
 from tidypanel.sources.reports import (
     KEY_COLUMN,
-    TOTAL_LABEL,
     bind_columns,
     body_records,
     latest_body_records,
