@@ -161,3 +161,17 @@ def test_previous_in_time_matches_lag(spark):
     w = Window.partitionBy("path").orderBy("ts", "file_id")
     want = df.select("file_id", F.lag("file_id").over(w).alias("prev"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_split_to_columns_and_head_per_source(spark):
+    from tidypanel.sources.reports import head_per_source, scan_report_csv
+
+    df = spark.createDataFrame([("January 2009",), ("2010",)], "p string")
+    got = [tuple(r) for r in columns.split_to_columns(df, "p", " ", ["month", "year"]).collect()]
+    assert got == [("January 2009", "January", "2009"), ("2010", "2010", None)]
+    # Made-up report with two body records and a note.
+    files = spark.createDataFrame(
+        [(1, "T\nF\nLocation,A\nX,1\nY,2\n\nNote\n")], "file_id bigint, content string"
+    )
+    kept = head_per_source(scan_report_csv(files), 2)
+    assert [r.rec for r in kept.orderBy("rec").collect()] == [0, 1, 2]

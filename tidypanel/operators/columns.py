@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidypanel.functions.expressions import split_part
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -40,3 +42,11 @@ def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def add_constant(df: DataFrame, name: str, value: object) -> DataFrame:
     """Add a literal column."""
     return df.withColumn(name, F.lit(value))
+
+
+def split_to_columns(
+    df: DataFrame, column: str, sep: str, names: Sequence[str]
+) -> DataFrame:
+    """Split a text column on a literal separator into named columns (null where a value has
+    fewer parts)."""
+    return df.withColumns({n: split_part(F.col(_quoted(column)), sep, i) for i, n in enumerate(names)})

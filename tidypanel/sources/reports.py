@@ -125,6 +125,12 @@ def scan_report_csv(files: DataFrame) -> DataFrame:
     )
 
 
+def head_per_source(scanned: DataFrame, n: int = BODY_RECORDS) -> DataFrame:
+    """Keep each file's header and its first ``n`` records (rows of ``scan_report_csv``),
+    cutting off the notes: a per-file position filter, not a global ``limit``."""
+    return scanned.where(F.col("rec") <= n)
+
+
 def promote_header(files: DataFrame) -> DataFrame:
     """Bind every later record of each download to its own header, with no row limit.
 
