@@ -133,3 +133,12 @@ def test_location_name_audit(spark, odd_dir):
     )
     got = sorted(tuple(r) for r in jobs.location_name_audit(spark, odd_dir).collect())
     assert got == expected and got
+
+
+def test_select_panel_levels(spark, mid_dir):
+    county = jobs.select_panel(spark, mid_dir)
+    assert county.agg(F.min("time"), F.max("time")).first() == (2010, 2015)
+    assert county.select("geo", "time", "category").distinct().count() == county.count()
+    states = jobs.select_panel(spark, mid_dir, level="state", start=2016, end=None)
+    assert states.where("time < 2016").count() == 0 and states.count() > 0
+    assert {r.geo_level for r in states.collect()} == {"state"}

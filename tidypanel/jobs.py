@@ -158,21 +158,28 @@ def select_panel(
     spark: SparkSession,
     source_dir: str,
     level: str = "county",
+    category: str = "AGECAT",
     start: int = 2010,
     end: int | None = 2015,
 ) -> DataFrame:
-    """Uninsured percent of the county or state age panel for a year range (open end: all
-    later years)."""
+    """Uninsured percent of the stored county or state panel for a category kind (``AGECAT``
+    or, for states, ``RACECAT``) and a year range; an open end keeps all later years. The
+    year bounds are applied before anything else, so they reach the scans."""
     if level == "county":
+        if category != "AGECAT":
+            raise ValueError("county estimates are only kept by age category")
         rows = _county_latest(spark, source_dir).select(
             F.col("GEOID").alias("geo"), "time", F.col("AGECAT").alias("category"), "PCTUI_PT"
         )
-    else:
+    elif level == "state":
+        kind = {"AGECAT": "age", "RACECAT": "race"}[category]
         rows = (
             _state(spark, source_dir)
-            .where(F.col("kind") == "age")
+            .where(F.col("kind") == kind)
             .select(F.col("state").alias("geo"), "time", "category", "PCTUI_PT")
         )
+    else:
+        raise ValueError(f"unknown geography level {level!r}")
     rows = rows.where(F.col("time") >= start)
     if end is not None:
         rows = rows.where(F.col("time") <= end)
