@@ -89,12 +89,12 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def committed_tokens(spark: SparkSession, root: str) -> set[str]:
-    """Tokens of every commit (used by batch logs to skip replayed micro-batches)."""
+def is_committed(spark: SparkSession, root: str, token: str) -> bool:
+    """Whether a commit with ``token`` exists (a micro-batch replayed after a restart)."""
     commits = _commits(spark, root)
     if commits is None:
-        return set()
-    return {r.token for r in commits.select("token").collect()}
+        return False
+    return not commits.where(F.col("token") == token).isEmpty()
 
 
 def _commit(
@@ -239,13 +239,10 @@ def _folder_values(folder: str) -> list[str | None]:
     return values
 
 
-def append_batch(
-    spark: SparkSession, root: str, batch: DataFrame, token: str, known: set[str] | None = None
-) -> bool:
+def append_batch(spark: SparkSession, root: str, batch: DataFrame, token: str) -> bool:
     """Write one micro-batch as its own folder and commit it under ``token``; a token that is
     already committed (a batch replayed after a restart) is skipped. Returns True if written."""
-    known = committed_tokens(spark, root) if known is None else known
-    if token in known:
+    if is_committed(spark, root, token):
         return False
     commit = last_commit(spark, root)
     version = 1 if commit is None else commit["version"] + 1

@@ -135,7 +135,7 @@ def stream_latest_county_estimates(
     source = stream if stream is not None else landing_stream(spark, source_dir, "county_estimates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in storage.committed_tokens(spark, table):
+        if storage.is_committed(spark, table, str(batch_id)):
             return
         storage.merge_keyed(
             spark,
