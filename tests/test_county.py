@@ -90,3 +90,15 @@ def test_top_rates_salting_does_not_change_the_answer(spark, mid_dir):
     plain = top_k_per_group(est, ["state", "time", "AGECAT"], order, 10)
     salted = top_k_per_group(est, ["state", "time", "AGECAT"], order, 10, salt_on="GEOID", salts=7)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_county_rate_map_bins(spark, mid_dir):
+    bins = jobs.county_rate_map_bins(spark, mid_dir).toPandas()
+    q = jobs.county_rate_quantiles(spark, mid_dir).toPandas()
+    bounds = q.groupby(["state", "time", "AGECAT"])["value"].apply(sorted).to_dict()
+    rated = jobs.latest_county_estimates(spark, mid_dir).where("PCTUI_PT IS NOT NULL").count()
+    assert len(bins) == rated
+    for r in bins.itertuples(index=False):
+        b = bounds[(r.state, r.time, r.AGECAT)]
+        assert r.bin == 1 + sum(1 for v in b if v <= r.PCTUI_PT)
+        assert 1 <= r.bin <= 10

@@ -465,6 +465,12 @@ def county_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return county.county_rate_quantiles(_county_latest(spark, source_dir))
 
 
+def county_rate_map_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map colour bin (1-10) of every rated county within its state, year and age group."""
+    latest = _county_latest(spark, source_dir)
+    return county.county_rate_map_bins(latest, county.county_rate_quantiles(latest))
+
+
 # ---------------------------------------------------------------- outputs
 
 

@@ -418,3 +418,22 @@ WITH fetches AS (
 SELECT GEOID, AGECAT, time, fetch_id, fetched_at, old_pct, pct AS new_pct
 FROM ordered WHERE n > 1 AND pct IS DISTINCT FROM old_pct
 """
+
+
+def county_rate_map_bins(county_latest: DataFrame, deciles: DataFrame) -> DataFrame:
+    """Colour bin 1-10 of every rated county on its state's map for a year and age group:
+    1 plus the number of the group's decile boundaries at or below the county's rate.
+
+    The nine boundaries of a group are gathered into one small array (bounded by nine values
+    per group, whatever the group's size) and joined to the counties on the group key."""
+    bounds = deciles.groupBy("state", "time", "AGECAT").agg(
+        F.array_sort(F.collect_list("value")).alias("_bounds")
+    )
+    rated = county_latest.where(F.col("PCTUI_PT").isNotNull()).select(
+        "GEOID", "AGECAT", "time", "state", "NAME", "PCTUI_PT"
+    )
+    joined = rated.join(bounds, ["state", "time", "AGECAT"], "inner")
+    bin_ = F.size(F.filter("_bounds", lambda b: b <= F.col("PCTUI_PT"))) + F.lit(1)
+    return joined.select(
+        "GEOID", "AGECAT", "time", "state", "NAME", "PCTUI_PT", bin_.cast("int").alias("bin")
+    )
