@@ -11,7 +11,7 @@ NULLS = ("N/A", "")
 
 
 def report_records(content: str) -> list[list[str | None]]:
-    text = content[1:] if content.startswith("﻿") else content
+    text = content[1:] if content.startswith("\ufeff") else content
     parts = text.split("\n", 2)
     rest = parts[2] if len(parts) == 3 else ""
     out = []

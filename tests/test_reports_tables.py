@@ -144,7 +144,7 @@ def test_quarantine_report_files(spark, request, folder):
     names = {r.NAME for r in jobs.latest_state_estimates(spark, source).select("NAME").distinct().collect()}
     expected = []
     for f in read_table(spark, source, "report_files").collect():
-        text = f.content[1:] if f.content.startswith("﻿") else f.content
+        text = f.content[1:] if f.content.startswith("\ufeff") else f.content
         recs = ref.report_records(f.content)
         if text == "":
             reason = "empty"

@@ -45,7 +45,7 @@ def test_inline_report_layouts(spark):
         'Southland,N/A,"0.1","a ""q"", b"\n'
         '\n"Notes"\n"A note, with a comma,\nthat spans two lines."\n'
     )
-    crlf = "﻿" + sample.replace("\n", "\r\n")
+    crlf = "\ufeff" + sample.replace("\n", "\r\n")
     df = spark.createDataFrame(
         [(1, "reports/x.csv", sample), (2, "reports/x.csv", crlf), (3, "reports/x.csv", "")],
         "file_id bigint, path string, content string",

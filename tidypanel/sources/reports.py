@@ -43,7 +43,7 @@ def _unquote(field: Column) -> Column:
 def strip_preamble(content: Column | str, preamble_lines: int = 2) -> Column:
     """Text after the byte-order mark and the first ``preamble_lines`` physical lines."""
     content = F.col(content) if isinstance(content, str) else content
-    text = F.regexp_replace(content, F.lit("^﻿"), F.lit(""))
+    text = F.regexp_replace(content, F.lit("^\ufeff"), F.lit(""))
     if preamble_lines == 0:
         return text
     return F.coalesce(F.get(F.split(text, "\n", preamble_lines + 1), preamble_lines), F.lit(""))
@@ -100,7 +100,7 @@ def gives_rows(content: Column | str) -> Column:
 def is_empty_file(content: Column | str) -> Column:
     """No text after an optional byte-order mark."""
     content = F.col(content) if isinstance(content, str) else content
-    return F.regexp_replace(content, F.lit("^﻿"), F.lit("")) == F.lit("")
+    return F.regexp_replace(content, F.lit("^\ufeff"), F.lit("")) == F.lit("")
 
 
 def with_records(files: DataFrame, content: str = "content") -> DataFrame:
