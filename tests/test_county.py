@@ -102,3 +102,31 @@ def test_county_rate_map_bins(spark, mid_dir):
         b = bounds[(r.state, r.time, r.AGECAT)]
         assert r.bin == 1 + sum(1 for v in b if v <= r.PCTUI_PT)
         assert 1 <= r.bin <= 10
+
+
+def test_county_vs_state_rate_and_name_parts(spark, mid_dir):
+    from tests.test_state import expected_estimates
+
+    est = expected_estimates(spark, mid_dir)
+    state_pct = {(e[1], e[2], e[3]): e[8] for e in est if e[0] == "age"}
+    names = {(e[1], e[5]) for e in est if e[0] == "race" and e[4] == "All Races"}
+    county_rows = jobs.latest_county_estimates(spark, mid_dir).collect()
+    expected_cmp, expected_parts = [], []
+    for r in county_rows:
+        key = (r.state, r.time, r.AGECAT)
+        if key in state_pct:
+            s = state_pct[key]
+            diff = None if r.PCTUI_PT is None or s is None else r.PCTUI_PT - s
+            expected_cmp.append((r.GEOID, r.AGECAT, r.time, r.state, r.PCTUI_PT, s, diff))
+        if r.NAME is not None and ", " in r.NAME:
+            area, state_name = r.NAME.rsplit(", ", 1)
+        else:
+            area, state_name = None, r.NAME
+        expected_parts.append((r.GEOID, r.AGECAT, r.time, area, state_name, (r.state, state_name) in names))
+    got_cmp = sorted((tuple(x) for x in jobs.county_vs_state_rate(spark, mid_dir).collect()), key=repr)
+    assert len(got_cmp) == len(expected_cmp)
+    for g, e in zip(got_cmp, sorted(expected_cmp, key=repr)):
+        assert g[:5] == e[:5] and g[5] == e[5]
+        assert (g[6] is None and e[6] is None) or abs(g[6] - e[6]) < 1e-9
+    got_parts = sorted((tuple(x) for x in jobs.county_name_parts(spark, mid_dir).collect()), key=repr)
+    assert got_parts == sorted(expected_parts, key=repr)
