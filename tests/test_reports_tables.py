@@ -278,3 +278,38 @@ def test_latest_report_editions(spark, request, folder):
         period = int(name[18:22]) if name.startswith("coverage_by_state_") else None
         expected.append((path, fid, ts, counts[path], period))
     assert _rows(jobs.latest_report_editions(spark, source)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir"])
+def test_coverage_editions_and_age_reports_long(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    files = read_table(spark, source, "report_files").collect()
+    cols = ("Employer", "Non-Group", "Medicaid", "Medicare", "Military", "Uninsured", "Total", "Footnotes")
+    groups = ("Adults 19-64", "Children 0-18", "Total")
+    age_paths = (
+        "reports/medicaid_age_percent.csv",
+        "reports/medicaid_age_number.csv",
+        "reports/uninsured_by_age_2008_2019.csv",
+    )
+    editions, ages = [], []
+    for f in files:
+        recs = ref.report_records(f.content)
+        if not ref.parse_report(f.file_id, f.path, f.content):
+            continue
+        header, body = recs[0], recs[1:53]
+        if f.path.startswith("reports/coverage_by_state_"):
+            year = int(f.path[-8:-4])
+            for pos, rec in enumerate(body):
+                editions.append(
+                    (f.file_id, f.downloaded_at, year, pos, ref.bind(header, rec, "Location"))
+                    + tuple(ref.bind(header, rec, c) for c in cols)
+                )
+        if f.path in age_paths:
+            years = list(dict.fromkeys(h.split("__")[0] for h in header if h != "Location"))
+            for pos, rec in enumerate(body):
+                for y in years:
+                    vals = [ref.to_float(ref.bind(header, rec, f"{y}__{g}")) for g in groups]
+                    if any(v is not None for v in vals):
+                        ages.append((f.file_id, pos, ref.bind(header, rec, "Location"), int(y), *vals))
+    assert _rows(jobs.coverage_all_editions(spark, source)) == sorted(editions, key=repr)
+    _close(_rows(jobs.age_reports_long(spark, source)), sorted(ages, key=repr))
