@@ -127,3 +127,13 @@ def test_editions_skip_downloads_without_cells(spark):
     assert {r.file_id for r in reports.parse_report_files(df).collect()} == {1}
     got = reports.latest_report_editions(df).collect()
     assert [(r.file_id, r.downloads) for r in got] == [(1, 3)]
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
+def test_decode_matches_reference_sql(spark, request, folder):
+    from tests.oracle import assert_same, duckdb_frame
+
+    source = request.getfixturevalue(folder)
+    responses = read_table(spark, source, "api_responses")
+    assert_same(api.decode_records(responses), duckdb_frame(source, api.DECODE_RESPONSES_SQL))
+    assert_same(api.quarantine_responses(responses), duckdb_frame(source, api.QUARANTINE_RESPONSES_SQL))

@@ -146,3 +146,53 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         "status",
         F.coalesce(F.col("reason"), F.lit("ok")).alias("outcome"),
     )
+
+
+# Reference SQL (DuckDB, over the landing table ``api_responses``) stating which responses
+# are rejected and why, and the records of the others.
+_RESPONSE_REASONS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, request_id, fetched_at, status, body FROM api_responses)
+SELECT response_id, request_id, fetched_at, status, body,
+  CASE
+    WHEN status IS DISTINCT FROM 200 THEN 'status'
+    WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'empty'
+    WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'ARRAY' THEN 'malformed'
+    WHEN len(list_filter(json_type(body::JSON, '$[*]'), lambda t: t <> 'ARRAY')) > 0 THEN 'malformed'
+    WHEN len(list_filter(json_type(body::JSON, '$[*][*]'), lambda t: t NOT IN ('VARCHAR', 'NULL'))) > 0
+      THEN 'malformed'
+    WHEN len(list_distinct(json_array_length(body::JSON, '$[*]'))) > 1 THEN 'shape'
+    WHEN len(list_distinct(list_transform(json_extract_string(body::JSON, '$[0][*]'),
+                                          lambda x: coalesce('s' || x, 'n'))))
+         <> coalesce(json_array_length(body::JSON, '$[0]'), 0) THEN 'shape'
+  END AS reason
+FROM r
+"""
+
+QUARANTINE_RESPONSES_SQL = f"""
+SELECT response_id, request_id, status, reason
+FROM ({_RESPONSE_REASONS_SQL}) WHERE reason IS NOT NULL
+"""
+
+DECODE_RESPONSES_SQL = f"""
+WITH valid AS (SELECT * FROM ({_RESPONSE_REASONS_SQL}) WHERE reason IS NULL),
+docs AS (
+  SELECT response_id, request_id, fetched_at,
+    json_extract_string(body::JSON, '$[0][*]') AS header,
+    json_extract(body::JSON, '$[*]') AS rows
+  FROM valid
+),
+recs AS (
+  SELECT response_id, request_id, fetched_at, header,
+    unnest(rows) AS rec, generate_subscripts(rows, 1) AS i
+  FROM docs
+)
+SELECT response_id, request_id, fetched_at, CAST(i - 2 AS INTEGER) AS pos,
+  {{cells}}
+FROM recs WHERE i > 1
+""".replace(
+    "{cells}",
+    ",\n  ".join(
+        f"json_extract_string(rec, '$[' || (list_position(header, '{f}') - 1) || ']') AS {f}"
+        for f in RECORD_FIELDS
+    ),
+)
