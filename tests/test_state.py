@@ -142,3 +142,23 @@ def test_select_panel_levels(spark, mid_dir):
     states = jobs.select_panel(spark, mid_dir, level="state", start=2016, end=None)
     assert states.where("time < 2016").count() == 0 and states.count() > 0
     assert {r.geo_level for r in states.collect()} == {"state"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_state_estimates",
+        "race_snapshot",
+        "overall_trend",
+        "fips_lookup",
+        "age_category_panel",
+        "state_race_gap",
+        "rate_change_by_state",
+    ],
+)
+def test_state_jobs_match_reference_sql(spark, mid_dir, name):
+    from tests.oracle import assert_same, duckdb_frame
+    from tidypanel.plans import state
+
+    sql = getattr(state, f"{name.upper()}_SQL")
+    assert_same(getattr(jobs, name)(spark, mid_dir), duckdb_frame(mid_dir, sql))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidypanel.functions.expressions import map_codes, rescale, strict_number, string_prefix
 from tidypanel.operators.latest import latest_by_key
+from tidypanel.sources.api import DECODE_RESPONSES_SQL
 
 RACE_GROUPS = ("White alone, not Hispanic", "Black alone, not Hispanic")
 ALL_RACES = "All Races"
@@ -204,3 +205,72 @@ def uninsured_source_comparison(coverage: DataFrame, trend: DataFrame) -> DataFr
         F.col("percent_uninsured").alias("api_rate"),
         (F.col("Uninsured") - F.col("percent_uninsured")).alias("gap"),
     )
+
+
+# Reference SQL (DuckDB, over the landing table ``api_responses``) stating what the
+# state-level jobs return; the tests run it and compare.
+def _state_sql() -> str:
+    return f"""
+WITH d AS ({DECODE_RESPONSES_SQL}),
+k AS (
+  SELECT CASE WHEN RACECAT IS NOT NULL THEN 'race' WHEN AGECAT IS NOT NULL THEN 'age' END AS kind,
+    state, CAST(time AS INTEGER) AS time,
+    CASE WHEN RACECAT IS NOT NULL THEN RACECAT ELSE AGECAT END AS category,
+    CASE WHEN RACECAT IS NOT NULL THEN RACE_DESC ELSE AGE_DESC END AS description,
+    NAME, STABREV, NUI_PT, PCTUI_PT, fetched_at, response_id, pos
+  FROM d
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY kind, state, time, category ORDER BY fetched_at DESC, response_id DESC, pos DESC
+  ) AS rn
+  FROM k WHERE kind IS NOT NULL AND state IS NOT NULL AND time IS NOT NULL
+)
+SELECT kind, state, time, category, description, NAME, STABREV,
+  CAST(CASE WHEN NUI_PT IN ('N/A', '') THEN NULL ELSE NUI_PT END AS BIGINT) AS NUI_PT,
+  CAST(CASE WHEN PCTUI_PT IN ('N/A', '') THEN NULL ELSE PCTUI_PT END AS DOUBLE) AS PCTUI_PT,
+  fetched_at, response_id
+FROM ranked WHERE rn = 1
+"""
+
+
+LATEST_STATE_ESTIMATES_SQL = _state_sql()
+
+_RACE_ROWS_SQL = f"""
+SELECT NAME, STABREV, NUI_PT AS number_uninsured, PCTUI_PT / 100 AS percent_uninsured,
+  category AS RACECAT, description AS race_category, time, state
+FROM ({LATEST_STATE_ESTIMATES_SQL}) WHERE kind = 'race'
+"""
+
+RACE_SNAPSHOT_SQL = f"""
+SELECT *, substr(race_category, 1, 5) AS race_cat_short FROM ({_RACE_ROWS_SQL})
+WHERE time = 2018
+  AND race_category IN ('White alone, not Hispanic', 'Black alone, not Hispanic')
+"""
+
+OVERALL_TREND_SQL = f"""
+SELECT *, CAST(CASE WHEN NAME = 'New Mexico' THEN 1 WHEN NAME = 'Massachusetts' THEN 2 ELSE 0 END
+  AS INTEGER) AS highlight
+FROM ({_RACE_ROWS_SQL}) WHERE race_category = 'All Races'
+"""
+
+FIPS_LOOKUP_SQL = f"SELECT DISTINCT NAME, state FROM ({OVERALL_TREND_SQL})"
+
+AGE_CATEGORY_PANEL_SQL = f"""
+SELECT NAME, STABREV, NUI_PT, PCTUI_PT, category AS AGECAT, description AS AGE_DESC, time, state
+FROM ({LATEST_STATE_ESTIMATES_SQL}) WHERE kind = 'age'
+"""
+
+STATE_RACE_GAP_SQL = f"""
+WITH e AS ({LATEST_STATE_ESTIMATES_SQL})
+SELECT w.state, w.NAME, w.time, w.PCTUI_PT / 100 AS white_rate, b.PCTUI_PT / 100 AS black_rate,
+  b.PCTUI_PT / 100 - w.PCTUI_PT / 100 AS gap
+FROM e w JOIN e b ON w.state = b.state AND w.time = b.time
+WHERE w.kind = 'race' AND b.kind = 'race' AND w.category = '1' AND b.category = '2'
+"""
+
+RATE_CHANGE_BY_STATE_SQL = f"""
+WITH t AS ({OVERALL_TREND_SQL})
+SELECT b.state, b.NAME, a.percent_uninsured AS rate_2008, b.percent_uninsured AS rate_2018,
+  b.percent_uninsured - a.percent_uninsured AS change
+FROM t a JOIN t b ON a.state = b.state WHERE a.time = 2008 AND b.time = 2018
+"""
