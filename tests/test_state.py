@@ -162,3 +162,16 @@ def test_state_jobs_match_reference_sql(spark, mid_dir, name):
 
     sql = getattr(state, f"{name.upper()}_SQL")
     assert_same(getattr(jobs, name)(spark, mid_dir), duckdb_frame(mid_dir, sql))
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
+def test_request_audits_match_reference_sql(spark, request, folder):
+    from tests.oracle import assert_same, duckdb_frame
+    from tidypanel.plans import audits, county
+    from tidypanel.sources import api as api_source
+
+    source = request.getfixturevalue(folder)
+    assert_same(jobs.pending_requests(spark, source), duckdb_frame(source, audits.PENDING_REQUESTS_SQL))
+    outcomes = api_source.response_outcomes(read_table(spark, source, "api_responses"))
+    assert_same(audits.fetch_status_daily(outcomes), duckdb_frame(source, audits.FETCH_STATUS_DAILY_SQL))
+    assert_same(jobs.county_vs_state_rate(spark, source), duckdb_frame(source, county.COUNTY_VS_STATE_RATE_SQL))

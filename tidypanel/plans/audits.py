@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from tidypanel.functions.expressions import is_decimal_text
 from tidypanel.operators.rows import is_total
 from tidypanel.operators.sequence import previous_in_time
-from tidypanel.sources.api import with_decoded
+from tidypanel.sources.api import RESPONSE_REASONS_SQL, with_decoded
 from tidypanel.sources.reports import (
     BODY_RECORDS,
     KEY_COLUMN,
@@ -227,3 +227,29 @@ def fetch_status_daily(outcomes: DataFrame) -> DataFrame:
         fetch_scope().alias("scope"),
         F.col("outcome"),
     ).agg(F.count_distinct("response_id").alias("responses"))
+
+
+# Reference SQL (DuckDB, over the landing tables) for the request audits.
+PENDING_REQUESTS_SQL = f"""
+WITH reasons AS ({RESPONSE_REASONS_SQL}),
+per AS (
+  SELECT request_id, count(DISTINCT response_id) AS attempts, bool_or(reason IS NULL) AS usable
+  FROM reasons GROUP BY request_id
+),
+loaded AS (SELECT DISTINCT request_id FROM county_estimates)
+SELECT q.request_id, q.request, q.geo_level, q.state, q.time_from,
+  CAST(CASE WHEN q.geo_level = 'state' THEN coalesce(p.attempts, 0) ELSE 0 END AS BIGINT)
+    AS attempts
+FROM api_requests q
+LEFT JOIN per p ON p.request_id = q.request_id
+LEFT JOIN loaded l ON l.request_id = q.request_id
+WHERE NOT (CASE WHEN q.geo_level = 'state' THEN coalesce(p.usable, FALSE)
+                ELSE l.request_id IS NOT NULL END)
+"""
+
+FETCH_STATUS_DAILY_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS day,
+  CASE WHEN contains(request, 'for=state:*') THEN 'all' ELSE 'single' END AS scope,
+  coalesce(reason, 'ok') AS outcome, count(DISTINCT response_id) AS responses
+FROM ({RESPONSE_REASONS_SQL}) GROUP BY ALL
+"""

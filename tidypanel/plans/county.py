@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tidypanel.functions.expressions import strict_number
 from tidypanel.operators.latest import latest_by_key, top_k_per_group
+from tidypanel.plans.state import LATEST_STATE_ESTIMATES_SQL
 
 COUNTY_KEY = ("GEOID", "AGECAT", "time")
 COUNTY_TEXT = ("NAME", "STABREV", "AGE_DESC", "state", "county")
@@ -437,3 +438,10 @@ def county_rate_map_bins(county_latest: DataFrame, deciles: DataFrame) -> DataFr
     return joined.select(
         "GEOID", "AGECAT", "time", "state", "NAME", "PCTUI_PT", bin_.cast("int").alias("bin")
     )
+
+COUNTY_VS_STATE_RATE_SQL = f"""
+WITH c AS ({LATEST_COUNTY_ESTIMATES_SQL}), s AS ({LATEST_STATE_ESTIMATES_SQL})
+SELECT c.GEOID, c.AGECAT, c.time, c.state, c.PCTUI_PT AS county_pct, s.PCTUI_PT AS state_pct,
+  c.PCTUI_PT - s.PCTUI_PT AS difference
+FROM c JOIN s ON s.kind = 'age' AND s.state = c.state AND s.time = c.time AND s.category = c.AGECAT
+"""

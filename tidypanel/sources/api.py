@@ -150,9 +150,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the landing table ``api_responses``) stating which responses
 # are rejected and why, and the records of the others.
-_RESPONSE_REASONS_SQL = """
-WITH r AS (SELECT DISTINCT response_id, request_id, fetched_at, status, body FROM api_responses)
-SELECT response_id, request_id, fetched_at, status, body,
+RESPONSE_REASONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, request_id, request, fetched_at, status, body FROM api_responses
+)
+SELECT response_id, request_id, request, fetched_at, status, body,
   CASE
     WHEN status IS DISTINCT FROM 200 THEN 'status'
     WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'empty'
@@ -170,11 +172,11 @@ FROM r
 
 QUARANTINE_RESPONSES_SQL = f"""
 SELECT response_id, request_id, status, reason
-FROM ({_RESPONSE_REASONS_SQL}) WHERE reason IS NOT NULL
+FROM ({RESPONSE_REASONS_SQL}) WHERE reason IS NOT NULL
 """
 
 DECODE_RESPONSES_SQL = f"""
-WITH valid AS (SELECT * FROM ({_RESPONSE_REASONS_SQL}) WHERE reason IS NULL),
+WITH valid AS (SELECT * FROM ({RESPONSE_REASONS_SQL}) WHERE reason IS NULL),
 docs AS (
   SELECT response_id, request_id, fetched_at,
     json_extract_string(body::JSON, '$[0][*]') AS header,
