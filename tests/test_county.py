@@ -20,6 +20,7 @@ CASES = [
     ("county_top_rates", county.COUNTY_TOP_RATES_SQL),
     ("late_county_pages", county.LATE_COUNTY_PAGES_SQL),
     ("county_revisions", county.COUNTY_REVISIONS_SQL),
+    ("county_name_parts", county.COUNTY_NAME_PARTS_SQL),
 ]
 
 

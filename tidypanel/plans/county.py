@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from tidypanel.functions.expressions import strict_number
 from tidypanel.operators.latest import latest_by_key, top_k_per_group
-from tidypanel.plans.state import LATEST_STATE_ESTIMATES_SQL
+from tidypanel.plans.state import FIPS_LOOKUP_SQL, LATEST_STATE_ESTIMATES_SQL
 
 COUNTY_KEY = ("GEOID", "AGECAT", "time")
 COUNTY_TEXT = ("NAME", "STABREV", "AGE_DESC", "state", "county")
@@ -445,3 +445,17 @@ SELECT c.GEOID, c.AGECAT, c.time, c.state, c.PCTUI_PT AS county_pct, s.PCTUI_PT
   c.PCTUI_PT - s.PCTUI_PT AS difference
 FROM c JOIN s ON s.kind = 'age' AND s.state = c.state AND s.time = c.time AND s.category = c.AGECAT
 """
+
+COUNTY_NAME_PARTS_SQL = f"""
+WITH c AS ({LATEST_COUNTY_ESTIMATES_SQL}), f AS ({FIPS_LOOKUP_SQL}),
+p AS (
+  SELECT GEOID, AGECAT, time, state,
+    CASE WHEN contains(NAME, ', ')
+      THEN left(NAME, length(NAME) - length(string_split(NAME, ', ')[-1]) - 2) END AS area,
+    CASE WHEN contains(NAME, ', ') THEN string_split(NAME, ', ')[-1] ELSE NAME END AS state_name
+  FROM c
+)
+SELECT GEOID, AGECAT, time, area, state_name,
+  EXISTS (SELECT 1 FROM f WHERE f.state = p.state AND f.NAME = p.state_name) AS consistent
+FROM p
+"""
