@@ -154,6 +154,7 @@ def test_select_panel_levels(spark, mid_dir):
         "age_category_panel",
         "state_race_gap",
         "rate_change_by_state",
+        "rate_change_extremes",
     ],
 )
 def test_state_jobs_match_reference_sql(spark, mid_dir, name):

@@ -274,3 +274,12 @@ SELECT b.state, b.NAME, a.percent_uninsured AS rate_2008, b.percent_uninsured AS
   b.percent_uninsured - a.percent_uninsured AS change
 FROM t a JOIN t b ON a.state = b.state WHERE a.time = 2008 AND b.time = 2018
 """
+
+RATE_CHANGE_EXTREMES_SQL = f"""
+WITH c AS (SELECT * FROM ({RATE_CHANGE_BY_STATE_SQL}) WHERE change IS NOT NULL)
+(SELECT 'largest_decrease' AS role, state, NAME, change FROM c
+ ORDER BY change ASC, state ASC LIMIT 1)
+UNION ALL
+(SELECT 'smallest_decrease' AS role, state, NAME, change FROM c
+ ORDER BY change DESC, state ASC LIMIT 1)
+"""
