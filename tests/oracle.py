@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("api_requests", "api_responses", "county_estimates", "report_files")
@@ -23,6 +24,8 @@ def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -41,7 +44,7 @@ def _norm(v):
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, str)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(v if isinstance(v, (list, tuple, str, np.ndarray)) or not pd.isna(v) else None) for v in rec))
     return sorted(out, key=repr)
 
 

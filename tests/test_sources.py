@@ -137,3 +137,10 @@ def test_decode_matches_reference_sql(spark, request, folder):
     responses = read_table(spark, source, "api_responses")
     assert_same(api.decode_records(responses), duckdb_frame(source, api.DECODE_RESPONSES_SQL))
     assert_same(api.quarantine_responses(responses), duckdb_frame(source, api.QUARANTINE_RESPONSES_SQL))
+
+
+def test_scan_json_rows_matches_reference_sql(spark, odd_dir):
+    from tests.oracle import assert_same, duckdb_frame
+
+    responses = read_table(spark, odd_dir, "api_responses")
+    assert_same(api.scan_json_rows(responses), duckdb_frame(odd_dir, api.SCAN_JSON_ROWS_SQL))

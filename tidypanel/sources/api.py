@@ -198,3 +198,10 @@ FROM recs WHERE i > 1
         for f in RECORD_FIELDS
     ),
 )
+
+SCAN_JSON_ROWS_SQL = f"""
+SELECT response_id,
+  list_transform(json_extract(body::JSON, '$[*]'), lambda r: json_extract_string(r, '$[*]')) AS rows
+FROM ({RESPONSE_REASONS_SQL})
+WHERE status = 200 AND (reason IS NULL OR reason = 'shape')
+"""
