@@ -116,10 +116,11 @@ def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _runs(least: int):
     """Runs of windows with their anchor's name (``key``) and their own (``run``).
 
-    ``state`` is 0 for a run that is still open, 1 for one that differs from another with the
-    same anchor, 2 for a known repeat. Of equal runs within a part only the first stays open,
-    and of different ones with one anchor only one keeps its key, so that no key gathers many
-    rows from one task.
+    ``place`` holds the first window, how many follow it, and a state: 0 for a run that is
+    still open, 1 for one that differs from another with the same anchor, 2 for a known
+    repeat. Of equal runs within a part only the first stays open, and of different ones with
+    one anchor only one keeps the anchor as its key; the others meet their equals under their
+    own names. So no key gathers many rows from one task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,23 +152,25 @@ def _runs(least: int):
                 order, new = _groups(whole, doc, begin)
                 state[order[~new]] = 2
                 open_ = np.flatnonzero(state == 0)
-                order, new = _groups(key[open_], doc[open_], begin[open_])
+                order, new = _groups(key[open_], whole[open_])
                 order = open_[order]
                 group = np.cumsum(new) - 1
                 several = np.bincount(group)[group] > 1 if len(group) else np.empty(0, bool)
                 state[order[several]] = 1
-                loose = np.concatenate([order[~new], np.flatnonzero(state == 2)])
-                key[loose] = pair_names(whole[loose], pair_names(doc[loose].astype(np.uint64), begin[loose].astype(np.uint64)))
+                key[order[~new]] = whole[order[~new]]
+                known = state == 2
+                key[known] = pair_names(doc[known].astype(np.uint64), begin[known].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin.astype(np.int32)), pa.array((end - begin).astype(np.int32)), pa.array(state)],
-                    ["key", "run", "id", "begin", "more", "state"],
+                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin << 18 | (end - begin) << 2 | state)],
+                    ["key", "run", "id", "place"],
                 )
 
     return run
 
 
 def _edge_windows(least: int):
-    """Names of the windows in the given ranges of each text."""
+    """Names of the windows in the given ranges of each text. ``place`` holds the window, how
+    many follow it in the row, and whether the row is a known repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,10 +194,16 @@ def _edge_windows(least: int):
                 order, new = _groups(name, doc, place)
                 known = np.zeros(len(name), bool)
                 known[order[~new]] = True
+                # Neighbouring windows that are known to be repeats make one row.
+                joins = np.zeros(len(name), bool)
+                joins[1:] = known[1:] & known[:-1] & (np.diff(place) == 1) & (np.diff(doc) == 0)
+                first = np.flatnonzero(~joins)
+                more = np.diff(np.append(first, len(name))) - 1
+                name, doc, place, known = name[first], doc[first], place[first], known[first]
                 name[known] = pair_names(doc[known].astype(np.uint64), place[known].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(known)],
-                    ["name", "id", "begin", "known"],
+                    [pa.array(name.view(np.int64)), pa.array(doc), pa.array(place << 32 | more << 1 | known)],
+                    ["name", "id", "place"],
                 )
 
     return run
@@ -241,25 +250,23 @@ def remove_repeats(
     should be unique; an exactly repeated row gets the same result as the first. Other columns
     are kept, except those named like the new ones. An empty table gives an empty result.
     """
-    if least < 2 * ANCHOR:
-        raise ValueError(f"least must be {2 * ANCHOR} bytes or more")
+    if not 2 * ANCHOR <= least < 1 << 16:
+        raise ValueError(f"least must be from {2 * ANCHOR} to 65535 bytes")
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     kept_columns = [c for c in docs.columns if c not in added]
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).where("id is not null")
 
-    runs = source.mapInArrow(_runs(least), "key long, run long, id long, begin int, more int, state byte")
+    runs = source.mapInArrow(_runs(least), "key long, run long, id long, place long")
     same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "run")
-    place = F.struct("id", "begin")
+    here = F.struct("id", "place")
+    state = F.col("place").bitwiseAND(3)
+    begin = F.shiftright("place", 18).cast("int")
     runs = runs.select(
-        "*",
-        F.min(place).over(same_run).alias("first"),
-        ((F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max("state").over(same_key) == 1)).alias("differ"),
-    ).select(
         "id",
-        "begin",
-        (F.col("begin") + F.col("more")).alias("end"),
-        ((F.col("state") == 2) | (place > F.col("first"))).alias("repeated"),
-        "differ",
+        begin.alias("begin"),
+        (begin + F.shiftright("place", 2).bitwiseAND(0xFFFF)).cast("int").alias("end"),
+        ((state == 2) | (here > F.min(here).over(same_run))).alias("repeated"),
+        ((F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max(state).over(same_key) == 1)).alias("differ"),
     ).where("repeated or differ")
     runs = stored(runs, "repeated-runs")
 
@@ -269,10 +276,11 @@ def remove_repeats(
     windows = (
         texts.join(edges.hint("shuffle_hash"), "id")
         .select("id", "text", "ranges")
-        .mapInArrow(_edge_windows(least), "name long, id long, begin int, known boolean")
-        .select("id", "begin", (F.col("known") | (place > F.min(place).over(Window.partitionBy("name")))).alias("repeated"))
+        .mapInArrow(_edge_windows(least), "name long, id long, place long")
+        .select("id", "place", ((F.col("place") % 2 == 1) | (here > F.min(here).over(Window.partitionBy("name")))).alias("repeated"))
         .where("repeated")
-        .select("id", "begin", F.col("begin").alias("end"))
+        .select("id", F.shiftright("place", 32).cast("int").alias("begin"), F.shiftright("place", 1).bitwiseAND(0x7FFFFFFF).cast("int").alias("more"))
+        .select("id", "begin", (F.col("begin") + F.col("more")).alias("end"))
     )
     spans = (
         runs.where("repeated").select("id", "begin", "end").union(windows)
