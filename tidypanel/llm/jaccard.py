@@ -192,29 +192,44 @@ def near_duplicates(
         "shared-shingles",
     )
     order_columns = [f"order_{i}" for i in range(ORDERS)]
-    candidates = stored(
-        texts.join(meeting.select("id").distinct().hint("shuffle_hash"), "id")
-        .select("id", "text")
-        .mapInArrow(_other_orders(size, percent), "id long, text string, " + ", ".join(f"{c} array<long>" for c in order_columns)),
-        "candidate-texts",
-    )
 
     def similar(pairs: DataFrame) -> DataFrame:
-        left = candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a"), *[F.col(c).alias(f"a_{c}") for c in order_columns])
-        right = candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b"), *[F.col(c).alias(f"b_{c}") for c in order_columns])
+        """The pairs that pass the further orders and then the exact comparison."""
+        pairs = stored(pairs, "candidate-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        candidates = stored(
+            texts.join(wanted.hint("shuffle_hash"), "id")
+            .select("id", "text")
+            .mapInArrow(_other_orders(size, percent), "id long, text string, " + ", ".join(f"{c} array<long>" for c in order_columns)),
+            "candidate-texts",
+        )
+        left = candidates.select(F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in order_columns])
+        right = candidates.select(F.col("id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in order_columns])
         joined = pairs.join(left, "a").join(right, "b")
         for c in order_columns:
             joined = joined.where(F.arrays_overlap(f"a_{c}", f"b_{c}"))
-        return joined.select("a", "b", "text_a", "text_b").mapInArrow(_compared(size, percent), "a long, b long")
-
+        return (
+            joined.select("a", "b")
+            .join(candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(_compared(size, percent), "a long, b long")
+        )
+
+    # Shingles beyond the prefix of the set whose prefix ends first are at most as many as the
+    # greater of the two minimum overlaps less one; the rest of the overlap is in both prefixes.
     lengths_fit = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    enough = (
+        f"common > ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100)"
+    )
     holders = meeting.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("holder"))
     firsts = (
         meeting.join(holders, "shingle")
         .select("id", "n", F.col("holder.id").alias("other"), F.col("holder.n").alias("other_n"))
         .where(f"other < id and {lengths_fit}")
-        .groupBy("id", "other").count()
-        .groupBy("id").agg(F.max_by("other", F.struct("count", -F.col("other"))).alias("b"))
+        .groupBy("id", "other", "n", "other_n").agg(F.count("*").alias("common"))
+        .where(enough)
+        .groupBy("id").agg(F.max_by("other", F.struct("common", -F.col("other"))).alias("b"))
         .select(F.col("id").alias("a"), "b")
     )
     equal = counted.where("same_as <> id").select(F.col("id").alias("a"), F.col("same_as").alias("b"))
@@ -231,8 +246,9 @@ def near_duplicates(
     rest = (
         apart.join(others, "shingle")
         .where(f"id > other_id and component <> other_component and {lengths_fit}")
+        .groupBy("id", "other_id", "n", "other_n").agg(F.count("*").alias("common"))
+        .where(enough)
         .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-        .distinct()
     )
     joined = components(links.union(similar(rest)))
     return (
