@@ -7,14 +7,15 @@ doubling ends at the length that matters, here the least length of a repeat.
 
 Ranks are 64-bit names that depend on the pair alone, so each task can double them for its
 texts without asking others. What needs all texts, finding out which names are shared and
-which of the equal strings comes first, is done by sorting in Spark, in three steps:
+which of the equal strings comes first, is done by sorting in Spark:
 
 1. Every window of the least length is represented by one anchor, the position in it whose
    32-byte string has the smallest name. Equal windows have equal anchors, and an anchor
-   stands for a run of some 35 windows. Runs whose anchor string is unique drop out.
-2. Runs that are equal as a whole are repeats of the first of them.
-3. What is left are runs that agree only in part, at the edges of repeats. Their windows are
-   named and compared one by one.
+   stands for a run of some 35 windows. Runs whose anchor string is unique drop out, and runs
+   that are equal as a whole are repeats of the first of them.
+2. The runs that agree only in part, at the edges of repeats and around short common strings,
+   are divided anew by anchors of twice the length, and most of them drop out.
+3. The windows of what is left are named and compared one by one.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tidypanel.llm.tables import stored
 
-#: Bytes of the anchor strings.
-ANCHOR = 32
+#: Bytes of the anchor strings of the first and the second step.
+ANCHORS = (32, 64)
 #: Bytes of text that are named at once; longer texts are cut into overlapping parts.
 PART = 1 << 20
 _POSITION = np.uint64((1 << 21) - 1)
@@ -104,6 +105,17 @@ def _windows(data: np.ndarray, starts: np.ndarray, least: int) -> np.ndarray:
     return np.cumsum(change)[: len(data) - least + 1] > 0
 
 
+def _in_ranges(batch: pa.RecordBatch, offsets: np.ndarray, size: int) -> np.ndarray:
+    """Whether each position of the joined texts is in one of its text's ranges."""
+    ranges = batch.column(2)
+    base = offsets[np.repeat(np.arange(len(batch)), np.asarray(ranges.value_lengths()))]
+    begin, end = (np.asarray(ranges.flatten().field(i)).astype(np.int64) for i in (0, 1))
+    change = np.zeros(size + 2, np.int32)
+    np.add.at(change, base + begin, 1)
+    np.add.at(change, base + end + 1, -1)
+    return np.cumsum(change) > 0
+
+
 def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by the columns (the first counts most), and which rows differ from the one before
     in the first column."""
@@ -113,27 +125,33 @@ def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _runs(least: int):
+def _runs(least: int, anchor_size: int):
     """Runs of windows with their anchor's name (``key``) and their own (``run``).
 
     ``place`` holds the first window, how many follow it, and a state: 0 for a run that is
     still open, 1 for one that differs from another with the same anchor, 2 for a known
     repeat. Of equal runs within a part only the first stays open, and of different ones with
     one anchor only one keeps the anchor as its key; the others meet their equals under their
-    own names. So no key gathers many rows from one task.
+    own names. So no key gathers many rows from one task. If the texts come with ranges, only
+    the windows in these are looked at.
     """
+    bits = least.bit_length()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             joined, offsets = joined_texts(batch.column(1))
+            wanted = _in_ranges(batch, offsets, len(joined)) if batch.num_columns > 2 else None
             for low, high, starts, ids, ahead in _parts(np.asarray(batch.column(0)), offsets, least):
                 data = joined[low:high]
                 if len(data) < least:
                     continue
-                short, long = string_names(data, ANCHOR, least)
+                short, long = string_names(data, anchor_size, least)
                 at = np.arange(len(short), dtype=np.uint64)
-                anchor = least_in_window((short & ~_POSITION) | at, least - ANCHOR + 1) & _POSITION
-                place = np.flatnonzero(_windows(data, starts, least))
+                anchor = least_in_window((short & ~_POSITION) | at, least - anchor_size + 1) & _POSITION
+                inside = _windows(data, starts, least)
+                if wanted is not None:
+                    inside &= wanted[low : low + len(inside)]
+                place = np.flatnonzero(inside)
                 if not len(place):
                     continue
                 anchor = anchor[place].astype(np.int64)
@@ -161,7 +179,7 @@ def _runs(least: int):
                 known = state == 2
                 key[known] = pair_names(doc[known].astype(np.uint64), begin[known].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin << 18 | (end - begin) << 2 | state)],
+                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin << (bits + 2) | (end - begin) << 2 | state)],
                     ["key", "run", "id", "place"],
                 )
 
@@ -175,14 +193,7 @@ def _edge_windows(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             joined, offsets = joined_texts(batch.column(1))
-            ranges = batch.column(2)
-            row = np.repeat(np.arange(len(batch)), np.asarray(ranges.value_lengths()))
-            begin, end = (np.asarray(ranges.flatten().field(i)).astype(np.int64) for i in (0, 1))
-            # Marks of the wanted windows over the joined texts.
-            change = np.zeros(len(joined) + 2, np.int32)
-            np.add.at(change, offsets[row] + begin, 1)
-            np.add.at(change, offsets[row] + end + 1, -1)
-            wanted = np.cumsum(change) > 0
+            wanted = _in_ranges(batch, offsets, len(joined))
             for low, high, starts, ids, ahead in _parts(np.asarray(batch.column(0)), offsets, least):
                 data = joined[low:high]
                 if len(data) < least:
@@ -250,32 +261,47 @@ def remove_repeats(
     should be unique; an exactly repeated row gets the same result as the first. Other columns
     are kept, except those named like the new ones. An empty table gives an empty result.
     """
-    if not 2 * ANCHOR <= least < 1 << 16:
-        raise ValueError(f"least must be from {2 * ANCHOR} to 65535 bytes")
+    if not ANCHORS[1] <= least < 1 << 16:
+        raise ValueError(f"least must be from {ANCHORS[1]} to 65535 bytes")
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     kept_columns = [c for c in docs.columns if c not in added]
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).where("id is not null")
 
-    runs = source.mapInArrow(_runs(least), "key long, run long, id long, place long")
-    same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "run")
+    bits = least.bit_length()
     here = F.struct("id", "place")
-    state = F.col("place").bitwiseAND(3)
-    begin = F.shiftright("place", 18).cast("int")
-    runs = runs.select(
-        "id",
-        begin.alias("begin"),
-        (begin + F.shiftright("place", 2).bitwiseAND(0xFFFF)).cast("int").alias("end"),
-        ((state == 2) | (here > F.min(here).over(same_run))).alias("repeated"),
-        ((F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max(state).over(same_key) == 1)).alias("differ"),
-    ).where("repeated or differ")
-    runs = stored(runs, "repeated-runs")
-
-    # The texts move once, by id; both joins below read the same exchange.
+
+    def compared(texts: DataFrame, anchor_size: int) -> DataFrame:
+        """Runs of windows that are repeats, and those of which only some may be."""
+        same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "run")
+        state, begin = F.col("place").bitwiseAND(3), F.shiftright("place", bits + 2).cast("int")
+        more = F.shiftright("place", 2).bitwiseAND((1 << bits) - 1)
+        differ = (F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max(state).over(same_key) == 1)
+        return (
+            texts.mapInArrow(_runs(least, anchor_size), "key long, run long, id long, place long")
+            .select(
+                "id",
+                begin.alias("begin"),
+                (begin + more).cast("int").alias("end"),
+                ((state == 2) | (here > F.min(here).over(same_run))).alias("repeated"),
+                differ.alias("differ"),
+            )
+            .where("repeated or differ")
+            .drop("differ")
+        )
+
+    runs = stored(compared(source, ANCHORS[0]), "repeated-runs")
+
+    # The texts move once, by id; the joins below all read the same exchange.
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), F.struct(*[docs[c] for c in kept_columns if c != text_col]).alias("row")).repartition("id")
-    edges = runs.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+
+    def within(runs: DataFrame) -> DataFrame:
+        """Texts with the ranges of their undecided runs."""
+        open_ = runs.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+        return texts.join(open_.hint("shuffle_hash"), "id").select("id", "text", "ranges")
+
+    edges = compared(within(runs), ANCHORS[1])
     windows = (
-        texts.join(edges.hint("shuffle_hash"), "id")
-        .select("id", "text", "ranges")
+        within(edges)
         .mapInArrow(_edge_windows(least), "name long, id long, place long")
         .select("id", "place", ((F.col("place") % 2 == 1) | (here > F.min(here).over(Window.partitionBy("name")))).alias("repeated"))
         .where("repeated")
@@ -283,7 +309,7 @@ def remove_repeats(
         .select("id", "begin", (F.col("begin") + F.col("more")).alias("end"))
     )
     spans = (
-        runs.where("repeated").select("id", "begin", "end").union(windows)
+        runs.union(edges).where("repeated").select("id", "begin", "end").union(windows)
         .groupBy("id")
         .agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     )
