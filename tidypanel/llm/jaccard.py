@@ -6,9 +6,9 @@ shingle under each of several orders. The first order puts frequent shingles las
 most documents from meeting at all; the others are checked for the pairs that do meet.
 
 Only components of linked documents are asked for, so a group of near copies need not be
-expanded into pairs. Each document is first compared with the one document that it shares most
-prefix shingles with among the first holders of these shingles. After that, only pairs whose
-documents are still in different components are compared, all of them.
+expanded into pairs. For each shingle a few leaders are drawn among its holders, and each document
+is first compared with the leaders that it shares most prefix shingles with. After that, only
+pairs whose documents are still in different components are compared, all of them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from tidypanel.llm.tables import stored
 FREQUENT = 200_000
 #: A shingle is counted where this many documents of one batch hold it.
 NOTABLE = 3
+#: Leaders with which each document is compared first.
+LEADERS = 6
 #: Further orders under which a pair must share a prefix shingle.
 ORDERS = 2
 
@@ -95,7 +97,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray):
                 single = _first_equal(row, name, ids, n) == ids
                 late = np.searchsorted(frequent, name)
                 late = (frequent[np.minimum(late, len(frequent) - 1)] == name) if len(frequent) else np.zeros(len(name), bool)
-                order = np.lexsort((name, late, row))
+                order = np.argsort(2 * row + late, kind="stable")  # names are sorted already
                 row, name = row[order], name[order]
                 place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
                 taken = (place < prefix_length(n, percent)[row]) & single[row]
@@ -222,15 +224,20 @@ def near_duplicates(
     enough = (
         f"common > ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100)"
     )
-    holders = meeting.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("holder"))
+    # One leader is the first holder, often the text that others were copied from. The other
+    # draws are the same for all shingles too, so near copies find the same leaders.
+    draws = [F.min(F.struct((F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias("draw"), "id", "n")) for i in range(LEADERS)]
+    holders = meeting.groupBy("shingle").agg(F.array(*draws).alias("leaders"), F.count("*").alias("held"))
     firsts = (
         meeting.join(holders, "shingle")
-        .select("id", "n", F.col("holder.id").alias("other"), F.col("holder.n").alias("other_n"))
-        .where(f"other < id and {lengths_fit}")
-        .groupBy("id", "other", "n", "other_n").agg(F.count("*").alias("common"))
+        .select("id", "n", F.posexplode(F.when(F.col("held") > 2, F.col("leaders")).otherwise(F.slice("leaders", 1, 1))).alias("draw", "leader"))
+        .select("id", "n", "draw", F.col("leader.id").alias("other"), F.col("leader.n").alias("other_n"))
+        .where(f"other <> id and {lengths_fit}")
+        .groupBy("id", "draw", "other", "n", "other_n").agg(F.count("*").alias("common"))
         .where(enough)
-        .groupBy("id").agg(F.max_by("other", F.struct("common", -F.col("other"))).alias("b"))
-        .select(F.col("id").alias("a"), "b")
+        .groupBy("id", "draw").agg(F.max_by("other", F.struct("common", -F.col("other"))).alias("other"))
+        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+        .distinct()
     )
     equal = counted.where("same_as <> id").select(F.col("id").alias("a"), F.col("same_as").alias("b"))
     links = stored(similar(firsts).union(equal), "first-links")
