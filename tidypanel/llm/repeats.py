@@ -128,14 +128,13 @@ def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _runs(least: int, anchor_size: int):
     """Runs of windows with their anchor's name (``key``) and their own (``run``).
 
-    ``place`` holds the first window, how many follow it, and a state: 0 for a run that is
-    still open, 1 for one that differs from another with the same anchor, 2 for a known
+    ``begin`` is the first window and ``more`` how many follow it; ``state`` is 0 for a run that
+    is still open, 1 for one that differs from another with the same anchor, 2 for a known
     repeat. Of equal runs within a part only the first stays open, and of different ones with
     one anchor only one keeps the anchor as its key; the others meet their equals under their
     own names. So no key gathers many rows from one task. If the texts come with ranges, only
     the windows in these are looked at.
     """
-    bits = least.bit_length()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +178,8 @@ def _runs(least: int, anchor_size: int):
                 known = state == 2
                 key[known] = pair_names(doc[known].astype(np.uint64), begin[known].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin << (bits + 2) | (end - begin) << 2 | state)],
-                    ["key", "run", "id", "place"],
+                    [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(begin.astype(np.int32)), pa.array((end - begin).astype(np.int32)), pa.array(state)],
+                    ["key", "run", "id", "begin", "more", "state"],
                 )
 
     return run
@@ -267,22 +266,20 @@ def remove_repeats(
     kept_columns = [c for c in docs.columns if c not in added]
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).where("id is not null")
 
-    bits = least.bit_length()
-    here = F.struct("id", "place")
+    here = F.struct("id", "begin")
+    window = F.struct("id", "place")
 
     def compared(texts: DataFrame, anchor_size: int) -> DataFrame:
         """Runs of windows that are repeats, and those of which only some may be."""
         same_key, same_run = Window.partitionBy("key"), Window.partitionBy("key", "run")
-        state, begin = F.col("place").bitwiseAND(3), F.shiftright("place", bits + 2).cast("int")
-        more = F.shiftright("place", 2).bitwiseAND((1 << bits) - 1)
-        differ = (F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max(state).over(same_key) == 1)
+        differ = (F.min("run").over(same_key) != F.max("run").over(same_key)) | (F.max("state").over(same_key) == 1)
         return (
-            texts.mapInArrow(_runs(least, anchor_size), "key long, run long, id long, place long")
+            texts.mapInArrow(_runs(least, anchor_size), "key long, run long, id long, begin int, more int, state byte")
             .select(
                 "id",
-                begin.alias("begin"),
-                (begin + more).cast("int").alias("end"),
-                ((state == 2) | (here > F.min(here).over(same_run))).alias("repeated"),
+                "begin",
+                (F.col("begin") + F.col("more")).alias("end"),
+                ((F.col("state") == 2) | (here > F.min(here).over(same_run))).alias("repeated"),
                 differ.alias("differ"),
             )
             .where("repeated or differ")
@@ -303,7 +300,7 @@ def remove_repeats(
     windows = (
         within(edges)
         .mapInArrow(_edge_windows(least), "name long, id long, place long")
-        .select("id", "place", ((F.col("place") % 2 == 1) | (here > F.min(here).over(Window.partitionBy("name")))).alias("repeated"))
+        .select("id", "place", ((F.col("place") % 2 == 1) | (window > F.min(window).over(Window.partitionBy("name")))).alias("repeated"))
         .where("repeated")
         .select("id", F.shiftright("place", 32).cast("int").alias("begin"), F.shiftright("place", 1).bitwiseAND(0x7FFFFFFF).cast("int").alias("more"))
         .select("id", "begin", (F.col("begin") + F.col("more")).alias("end"))
