@@ -177,6 +177,18 @@ class _Memory(dict):
         return value
 
 
+#: The encoder of this worker process. It outlives a task, and with it what it remembers.
+_own: dict[str, Encoder] = {}
+
+
+def _encoder(model: PieceModel) -> Encoder:
+    key = hashlib.sha256(repr((model.pieces, model.end_id)).encode()).hexdigest()
+    if key not in _own:
+        _own.clear()
+        _own[key] = Encoder(model)
+    return _own[key]
+
+
 def _text_of(run: bytes) -> str:
     """UTF-8 text of ``run``, with one U+FFFD for each byte that belongs to no character."""
     text, at = [], 0
@@ -211,7 +223,7 @@ def encode_documents(
     schema += "ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         for batch in batches:
             counts, id_hashes, text_hashes, ids = [], [], [], []
             for value in batch.column(1):
