@@ -41,15 +41,16 @@ def strict_number(
 ) -> Column:
     """Cast text to a number the way a strict parser does.
 
-    Null and the ``tokens`` give null; any other text that does not parse raises an error
-    when the column is evaluated (independent of the session's ANSI setting).
+    Null and the ``tokens`` give null; any other text that is no plain decimal number of the
+    type raises an error when the column is evaluated, whatever the session's ANSI setting.
+    That includes text that a cast alone would take, such as ``12d``, ``Infinity`` or `` 12 ``.
     """
     c = _col(c)
     parsed = c.try_cast(data_type)
     message = F.concat(F.lit(f"not a number in {what}: '"), c, F.lit("'"))
     return (
         F.when(c.isNull() | c.isin(list(tokens)), F.lit(None).cast(data_type))
-        .when(parsed.isNotNull() & ~F.isnan(parsed.cast("double")), parsed)
+        .when(is_decimal_text(c) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(message).cast(data_type))
     )
 

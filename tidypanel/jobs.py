@@ -85,16 +85,14 @@ def quarantine_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_state_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge newly landed responses into the persisted latest-estimate table.
 
-    Only responses with a ``response_id`` above the last merged one are decoded; the merge
-    keeps, per (kind, state, time, category), the record with the greatest fetch time, so a
+    Only responses whose ``response_id`` has not been merged are decoded, in whatever order
+    ids land; the merge keeps, per (kind, state, time, category), the record with the greatest fetch time, so a
     rerun after a stop ends with the same table."""
     root = storage.table_root(spark, "latest_state_estimates", source_dir)
-    commit = storage.last_commit(spark, root)
-    responses = _responses(spark, source_dir)
-    if commit is not None:
-        responses = responses.where(F.col("response_id") > F.lit(int(commit["token"])))
-    top = responses.agg(F.max("response_id")).first()[0]
-    if top is not None:
+    merged = storage.read_batches(spark, f"{root}-merged", "response_id bigint")
+    responses = _responses(spark, source_dir).join(merged, "response_id", "left_anti")
+    if not responses.isEmpty():
+        run = f"run-{_uid()}"
         candidates = state.typed_state_candidates(api.decode_records(responses, deduplicate=False))
         storage.merge_keyed(
             spark,
@@ -102,8 +100,10 @@ def latest_state_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
             candidates.select(*state.STATE_ESTIMATE_COLUMNS, "pos"),
             list(state.STATE_KEY),
             list(state.STATE_ORDER),
-            token=str(top),
+            token=run,
         )
+        # Noted after the merge: a run that stops in between merges the same rows again.
+        storage.append_batch(spark, f"{root}-merged", responses.select("response_id").distinct(), run)
     return storage.read_committed(spark, root).select(*state.STATE_ESTIMATE_COLUMNS)
 
 
@@ -382,15 +382,15 @@ def distinct_county_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert newly landed county records into the persisted latest-estimate table.
 
-    Increments are taken by landing time (``loaded_at`` above the last merged one); the
-    merge keeps the latest fetch per (GEOID, AGECAT, time), so a late page never replaces a
-    later fetch. The table is partitioned by state and year."""
+    Increments are taken by landing time: ``loaded_at`` at or above the last merged one, since
+    more rows may land at that very time. The merge keeps the latest fetch per (GEOID, AGECAT,
+    time), so a late page never replaces a later fetch and a row merged twice changes nothing. The table is partitioned by state and year."""
     root = storage.table_root(spark, "latest_county_estimates", source_dir)
     commit = storage.last_commit(spark, root)
     records = _county(spark, source_dir)
     if commit is not None:
-        records = records.where(F.col("loaded_at") > F.lit(commit["token"]).cast("timestamp"))
-    top = records.agg(F.max("loaded_at")).first()[0]
+        records = records.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(int(commit["token"]))))
+    top = records.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if top is not None:
         increment = county.typed_county_candidates(records)
         storage.merge_keyed(
@@ -399,7 +399,7 @@ def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
             increment,
             list(county.COUNTY_KEY),
             ["fetched_at", "fetch_id", "pos"],
-            token=top.isoformat(),
+            token=str(top),
             partition_by=["state", "time"],
         )
     return storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)
@@ -506,8 +506,8 @@ def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the income-band table as CSV and read it back with every column as text."""
     df = rate_by_income_band(spark, source_dir)
-    path = f"{storage.table_root(spark, 'income_band_csv', source_dir)}/{_uid()}"
-    write_csv_folder(df, path)
+    path = storage.table_root(spark, "income_band_csv", source_dir)
+    write_csv_folder(df, path, mode="overwrite")
     return read_csv_text(spark, path, df.columns)
 
 

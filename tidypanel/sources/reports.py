@@ -26,12 +26,14 @@ KEY_COLUMN = "Location"
 BODY_RECORDS = 52
 NULL_TOKENS = ("N/A", "")
 
-# One CSV record: quoted segments (which may hold line breaks) or runs of ordinary characters,
-# up to the end of the line. Possessive quantifiers keep the regex engine from backtracking.
-_RECORD = r'((?:"[^"]*+"|[^"\r\n]++)*+)\r?(?:\n|\z)'
-# One field and its closing comma, applied to the record with a comma appended, so that every
+# One field: quoted as a whole (it may hold commas and line breaks), or anything up to a comma or
+# the end of the line; a quote within such text and a lone CR are ordinary characters.
+# Possessive quantifiers keep the regex engine from backtracking.
+_VALUE = r'(?:"(?:[^"]++|"")*+"(?=,|\r?(?:\n|\z))|(?:[^,\r\n]++|\r(?!\n|\z))*+)'
+_RECORD = rf"({_VALUE}(?:,{_VALUE})*+)\r?(?:\n|\z)"
+# A field and its closing comma, applied to the record with a comma appended, so that every
 # match is non-empty and empty fields (leading, inner or trailing) are all kept.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+),'
+_FIELD = rf"({_VALUE}),"
 
 
 def _unquote(field: Column) -> Column:

@@ -63,7 +63,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def table_root(spark: SparkSession, name: str, source: str) -> str:
     """Folder of the persisted table ``name`` derived from the inputs at ``source``."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tidypanel/{name}/{tag}"
 
 
