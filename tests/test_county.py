@@ -42,7 +42,7 @@ def test_latest_table_merges_increments_like_one_pass(spark, odd_dir, tmp_path):
     # The later half lands first: merging must still keep the latest fetch of every key.
     for part, token in ((records.where(landed > cut), "b"), (records.where(landed <= cut), "a")):
         storage.merge_keyed(
-            spark, root, county.typed_county_candidates(part), list(county.COUNTY_KEY),
+            spark, root, county.county_candidates(part), list(county.COUNTY_KEY),
             ["fetched_at", "fetch_id", "pos"], token, ["state", "time"],
         )
     merged = storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)
@@ -50,7 +50,7 @@ def test_latest_table_merges_increments_like_one_pass(spark, odd_dir, tmp_path):
     assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
     # Merging an increment again changes nothing.
     storage.merge_keyed(
-        spark, root, county.typed_county_candidates(records), list(county.COUNTY_KEY),
+        spark, root, county.county_candidates(records), list(county.COUNTY_KEY),
         ["fetched_at", "fetch_id", "pos"], "again", ["state", "time"],
     )
     again = storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)

@@ -22,7 +22,6 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(df, path)
     with pytest.raises(Exception):
         write_csv(df, path)
-    write_csv(df, path, mode="overwrite")
     back = read_csv_text(spark, path, df.columns)
     expected = csv_ready(df)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
@@ -33,6 +32,7 @@ def test_write_csv_job_reads_back_unchanged(spark, small_dir):
     back = jobs.write_csv(spark, small_dir)
     original = csv_ready(jobs.rate_by_income_band(spark, small_dir))
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert jobs.write_csv(spark, small_dir).count() == original.count()  # replaces the first result
 
 
 def test_publish_is_all_or_nothing(spark, tmp_path):

@@ -8,13 +8,15 @@ the session's shared folder (``spark.checkpoint.dir``), in a folder derived from
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidypanel.plans import audits, county, publish, reports, state
 from tidypanel.sources import api, storage
 from tidypanel.sources import reports as report_files
-from tidypanel.sources.csv_sink import read_csv_text, write_csv as write_csv_folder
+from tidypanel.sources.csv_sink import read_csv_text
 from tidypanel.sources.tables import read_table
 
 
@@ -34,9 +36,7 @@ def _county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _state(spark: SparkSession, source_dir: str) -> DataFrame:
-    # Copies of a response collapse in the latest-record aggregate: no separate de-duplication.
-    records = api.decode_records(_responses(spark, source_dir), deduplicate=False)
-    return state.latest_state_estimates(records)
+    return latest_state_estimates(spark, source_dir)
 
 
 def _trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _fips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _county_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return county.latest_county_estimates(_county(spark, source_dir))
+    return latest_county_estimates(spark, source_dir)
 
 
 # ---------------------------------------------------------------- API responses
@@ -59,41 +59,49 @@ def scan_json_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return api.scan_json_rows(_responses(spark, source_dir))
 
 
-def decode_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode newly landed responses into the persisted record table and return all records.
+def _response_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records and rejections of all landed responses, after adding those of new ones.
 
-    Responses already in the table are skipped (anti-join on ``response_id``), so each run
-    decodes only what landed since the previous one."""
-    root = storage.table_root(spark, "decoded_responses", source_dir)
+    Every response leaves a row in the persisted log, so each is decoded once, and a record and
+    its response's outcome are committed together."""
+    root = storage.table_root(spark, "response_log", source_dir)
     schema = ", ".join(
-        ["response_id bigint", "request_id bigint", "fetched_at timestamp", "pos int"]
+        ["response_id bigint", "request_id bigint", "fetched_at timestamp", "status int"]
+        + ["reason string", "pos int"]
         + [f"{f} string" for f in api.RECORD_FIELDS]
     )
-    stored = storage.read_batches(spark, root, schema)
-    done = stored.select("response_id").distinct()
-    fresh = _responses(spark, source_dir).join(done, "response_id", "left_anti")
+    done = storage.read_batches(spark, root, schema).select(F.col("response_id").alias("known_id"))
+    landed = _responses(spark, source_dir)
+    fresh = landed.join(done, landed["response_id"].eqNullSafe(done["known_id"]), "left_anti")
     if not fresh.isEmpty():
-        storage.append_batch(spark, root, api.decode_records(fresh), token=f"run-{_uid()}")
+        storage.append_batch(spark, root, api.response_records(fresh).distinct(), token=f"run-{_uid()}")
     return storage.read_batches(spark, root, schema)
 
 
+def decode_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All records of valid responses, from the persisted log; only new responses are decoded."""
+    return _response_log(spark, source_dir).where("pos is not null").drop("status", "reason")
+
+
 def quarantine_api_responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Responses that cannot be decoded, with the first reason."""
-    return api.quarantine_responses(_responses(spark, source_dir))
+    """Responses that cannot be decoded, with the first reason, from the persisted log."""
+    rejected = _response_log(spark, source_dir).where("reason is not null")
+    return rejected.select("response_id", "request_id", "status", "reason").distinct()
 
 
 def latest_state_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge newly landed responses into the persisted latest-estimate table.
 
     Only responses whose ``response_id`` has not been merged are decoded, in whatever order
-    ids land; the merge keeps, per (kind, state, time, category), the record with the greatest fetch time, so a
-    rerun after a stop ends with the same table."""
+    ids land; the merge keeps, per (kind, state, time, category), the record with the greatest
+    fetch time, so a rerun after a stop ends with the same table. The table keeps text; only
+    the chosen records are cast."""
     root = storage.table_root(spark, "latest_state_estimates", source_dir)
     merged = storage.read_batches(spark, f"{root}-merged", "response_id bigint")
     responses = _responses(spark, source_dir).join(merged, "response_id", "left_anti")
     if not responses.isEmpty():
         run = f"run-{_uid()}"
-        candidates = state.typed_state_candidates(api.decode_records(responses, deduplicate=False))
+        candidates = state.state_estimate_candidates(api.decode_records(responses, deduplicate=False))
         storage.merge_keyed(
             spark,
             root,
@@ -104,7 +112,10 @@ def latest_state_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         # Noted after the merge: a run that stops in between merges the same rows again.
         storage.append_batch(spark, f"{root}-merged", responses.select("response_id").distinct(), run)
-    return storage.read_committed(spark, root).select(*state.STATE_ESTIMATE_COLUMNS)
+    table = storage.read_committed(spark, root)
+    if table is None:
+        return state.latest_state_estimates(api.decode_records(responses))
+    return state.type_state_estimates(table)
 
 
 def race_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,9 +206,23 @@ def pending_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def response_latency_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the delay between the creation of requests and their first usable response."""
+    return audits.response_latency_daily(
+        read_table(spark, source_dir, "api_requests"),
+        _response_log(spark, source_dir).where("reason is null"),
+        _county(spark, source_dir),
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
+def coverage_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coverage records whose shares do not add up to their total, in every edition."""
+    return audits.coverage_total_check(reports.coverage_all_editions(_files(spark, source_dir)))
+
+
 def scan_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every CSV record of every download after its preamble, notes included."""
     return report_files.scan_report_csv(_files(spark, source_dir))
@@ -217,16 +242,15 @@ def parse_report_files(spark: SparkSession, source_dir: str) -> DataFrame:
         "file_id bigint, path string, downloaded_at timestamp, pos int, location string, "
         "column string, value string"
     )
-    stored = storage.read_batches(spark, root, schema)
-    done = stored.select("file_id").distinct()
+    done = storage.read_batches(spark, root, schema).select("file_id").distinct()
     fresh = _files(spark, source_dir).join(done, "file_id", "left_anti")
-    cells = report_files.parse_report_files(fresh).persist()
-    try:
-        if not cells.isEmpty():
-            storage.append_batch(spark, root, cells, token=f"run-{_uid()}")
-    finally:
-        cells.unpersist()
-    return storage.read_batches(spark, root, schema)
+    if not fresh.isEmpty():
+        cells = report_files.parse_report_files(fresh)
+        # A download without cells leaves a row without a position, so that it is not read again.
+        bare = fresh.where(~report_files.gives_rows("content")).select("file_id", "path", "downloaded_at")
+        batch = cells.unionByName(bare, allowMissingColumns=True)
+        storage.append_batch(spark, root, batch, token=f"run-{_uid()}")
+    return storage.read_batches(spark, root, schema).where("pos is not null")
 
 
 def latest_report_editions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,27 +406,35 @@ def distinct_county_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert newly landed county records into the persisted latest-estimate table.
 
-    Increments are taken by landing time: ``loaded_at`` at or above the last merged one, since
-    more rows may land at that very time. The merge keeps the latest fetch per (GEOID, AGECAT,
-    time), so a late page never replaces a later fetch and a row merged twice changes nothing. The table is partitioned by state and year."""
+    Increments are taken by landing time: rows at or after the last merged one, since more may
+    land at that very time, and rows without one. If there are as many of them as at the last
+    merge, nothing is new. The merge keeps the latest fetch per (GEOID, AGECAT, time), so a late
+    page never replaces a later fetch and a row merged twice changes nothing. The table keeps
+    text, partitioned by state and year; only the chosen records are cast."""
     root = storage.table_root(spark, "latest_county_estimates", source_dir)
     commit = storage.last_commit(spark, root)
     records = _county(spark, source_dir)
-    if commit is not None:
-        records = records.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(int(commit["token"]))))
-    top = records.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    if top is not None:
-        increment = county.typed_county_candidates(records)
+
+    def since(micros: int | None) -> DataFrame:
+        mark = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        return records.where(F.col("loaded_at").isNull() | (F.col("loaded_at") >= mark))
+
+    fresh = records if commit is None else since(json.loads(commit["token"])[0])
+    top, rows = fresh.agg(F.unix_micros(F.max("loaded_at")), F.count("*")).first()
+    if rows and (commit is None or json.loads(commit["token"]) != [top, rows]):
         storage.merge_keyed(
             spark,
             root,
-            increment,
+            county.county_candidates(fresh),
             list(county.COUNTY_KEY),
             ["fetched_at", "fetch_id", "pos"],
-            token=str(top),
+            token=json.dumps([top, since(top).count()]),
             partition_by=["state", "time"],
         )
-    return storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)
+    table = storage.read_committed(spark, root)
+    if table is None:
+        return county.latest_county_estimates(records)
+    return county.type_county_records(table)
 
 
 def county_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -504,11 +536,12 @@ def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the income-band table as CSV and read it back with every column as text."""
+    """Publish the income-band table as CSV in place of the last one, and read it back with
+    every column as text. Earlier results are kept on storage, but no longer published."""
     df = rate_by_income_band(spark, source_dir)
-    path = storage.table_root(spark, "income_band_csv", source_dir)
-    write_csv_folder(df, path, mode="overwrite")
-    return read_csv_text(spark, path, df.columns)
+    root = storage.table_root(spark, "income_band_csv", source_dir)
+    publish.publish_tables(spark, root, [("income_bands", lambda: df)])
+    return read_csv_text(spark, f"{publish.published_run(spark, root)}/income_bands", df.columns)
 
 
 def _uid() -> str:

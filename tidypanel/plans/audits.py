@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from tidypanel.functions.expressions import is_decimal_text
 from tidypanel.operators.rows import is_total
 from tidypanel.operators.sequence import previous_in_time
+from tidypanel.plans.reports import SMALL_SHARE
 from tidypanel.sources.api import RESPONSE_REASONS_SQL, with_decoded
 from tidypanel.sources.reports import (
     BODY_RECORDS,
@@ -26,6 +27,8 @@ from tidypanel.sources.reports import (
 )
 
 EXPANSION_REPORT = "reports/medicaid_expansion_enrollment.csv"
+# Shares that add up to a coverage record's total.
+SHARES = ("Employer", "Non_Group", "Medicaid", "Medicare", "Military", "Uninsured")
 
 
 def split_total_rows(files: DataFrame) -> DataFrame:
@@ -210,6 +213,61 @@ def pending_requests(
     )
 
 
+def response_latency_daily(
+    requests: DataFrame, usable: DataFrame, county: DataFrame
+) -> DataFrame:
+    """Per UTC day on which requests got their first usable response: how many, and the mean and
+    greatest delay since their creation in hours.
+
+    ``usable`` (``request_id``, ``fetched_at``) answers state-level requests, ``county`` the
+    others. Unanswered requests and answers to unknown requests are left out."""
+
+    def answers(rows: DataFrame, state_level: bool) -> DataFrame:
+        first = rows.groupBy("request_id").agg(F.min("fetched_at").alias("answered_at"))
+        return first.withColumn("state_level", F.lit(state_level))
+
+    wanted = requests.select(
+        "request_id", "created_at", F.col("geo_level").eqNullSafe("state").alias("state_level")
+    )
+    delay = (F.unix_micros("answered_at") - F.unix_micros("created_at")) / F.lit(3.6e9)
+    return (
+        wanted.join(answers(usable, True).union(answers(county, False)), ["request_id", "state_level"])
+        .groupBy(utc_day("answered_at").alias("day"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.avg(delay).alias("mean_delay_hours"),
+            F.max(delay).alias("max_delay_hours"),
+        )
+    )
+
+
+def coverage_total_check(editions: DataFrame, limit: str = "0.0035") -> DataFrame:
+    """Coverage records of any edition whose shares miss their total by more than ``limit``, by
+    default what seven figures rounded to three decimals can be off together.
+
+    Sums are exact decimals. A share of ``<.01`` takes the value from 0 to 0.01 that fits best;
+    records with other text or nulls among the figures can't be checked and are left out."""
+    number = "decimal(30,15)"
+    exact = {c: F.when(is_decimal_text(c), F.col(c).try_cast(number)) for c in (*SHARES, "Total")}
+    small = [F.col(c).eqNullSafe(SMALL_SHARE) for c in SHARES]
+    known = [F.when(s, F.lit(0).cast(number)).otherwise(exact[c]) for s, c in zip(small, SHARES)]
+    room = sum((s.cast("int") for s in small), F.lit(0)) * F.lit("0.01").cast("decimal(3,2)")
+    sums = editions.select(
+        "file_id", "pos", "year", "Location", exact["Total"].alias("total"),
+        sum(known[1:], known[0]).cast(number).alias("known"), room.cast(number).alias("room"),
+    )
+    gap = F.col("total") - F.col("known")
+    fitted = F.when(gap < 0, F.lit(0).cast(number)).otherwise(F.least(gap.cast(number), "room"))
+    found = sums.withColumn("share_sum", (F.col("known") + fitted).cast(number))
+    difference = F.col("share_sum") - F.col("total")
+    return found.where(F.abs(difference) > F.lit(limit).cast(number)).select(
+        "file_id", "pos", "year", "Location",
+        F.col("share_sum").cast("double").alias("share_sum"),
+        F.col("total").cast("double").alias("total"),
+        difference.cast("double").alias("difference"),
+    )
+
+
 def utc_day(ts: str):
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))

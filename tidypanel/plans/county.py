@@ -52,15 +52,20 @@ def distinct_county_records(county: DataFrame) -> DataFrame:
     return county.distinct()
 
 
+def county_candidates(county: DataFrame) -> DataFrame:
+    """Every county record with a full key, as text: the rows a persisted table merges. Text is
+    cast when the table is read, so a bad value in a superseded record does no harm."""
+    return county.where(
+        F.col("GEOID").isNotNull() & F.col("AGECAT").isNotNull() & F.col("time").isNotNull()
+    ).select(*COUNTY_KEY, *COUNTY_TEXT, "NUI_PT", "PCTUI_PT", "fetched_at", "fetch_id", "pos")
+
+
 def latest_county_records(county: DataFrame) -> DataFrame:
     """The latest fetched record of each (GEOID, AGECAT, time) as text, ``time`` kept as text;
     ties go to the greater fetch_id, then pos. Landing time plays no part, so a late page
     never replaces a later fetch. Copies collapse in the aggregate."""
-    keyed = county.where(
-        F.col("GEOID").isNotNull() & F.col("AGECAT").isNotNull() & F.col("time").isNotNull()
-    )
     return latest_by_key(
-        keyed,
+        county_candidates(county),
         list(COUNTY_KEY),
         ["fetched_at", "fetch_id", "pos"],
         list(COUNTY_TEXT) + ["NUI_PT", "PCTUI_PT"],
@@ -87,26 +92,6 @@ def latest_county_estimates(county: DataFrame) -> DataFrame:
     return type_county_records(latest_county_records(county))
 
 
-def typed_county_candidates(county: DataFrame) -> DataFrame:
-    """Every keyed county record typed as in ``latest_county_estimates`` plus ``pos``: the
-    rows a persisted table merges, keeping the latest per key."""
-    keyed = county.where(
-        F.col("GEOID").isNotNull() & F.col("AGECAT").isNotNull() & F.col("time").isNotNull()
-    )
-    return keyed.select(
-        "GEOID",
-        "AGECAT",
-        strict_number("time", "int", tokens=(), what="time").alias("time"),
-        *COUNTY_TEXT,
-        strict_number("NUI_PT", "bigint", what="NUI_PT").alias("NUI_PT"),
-        strict_number("PCTUI_PT", "double", what="PCTUI_PT").alias("PCTUI_PT"),
-        F.col("PCTUI_PT").eqNullSafe(F.lit(SUPPRESSED)).alias("suppressed"),
-        "fetched_at",
-        "fetch_id",
-        "pos",
-    )
-
-
 def _rates(latest: DataFrame, scope: str) -> DataFrame:
     pct = strict_number("PCTUI_PT", "double", what="PCTUI_PT")
     hit = F.col("PCTUI_PT").eqNullSafe(F.lit(SUPPRESSED))

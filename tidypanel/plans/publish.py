@@ -44,7 +44,7 @@ def publish_tables(
         name, build = item
         path = f"{root}/{run}/{name}"
         df = build()
-        write_csv(df, path, mode="errorifexists")
+        write_csv(df, path)
         return name, read_csv_text(spark, path, df.columns).count()
 
     # The tables are independent Spark jobs; submitting a few at once keeps the cluster busy

@@ -162,9 +162,11 @@ def expansion_national(files: DataFrame) -> DataFrame:
     return expansion_table(files).where(is_total("Location"))
 
 
-def coverage_all_years(files: DataFrame, scope: str = "row") -> DataFrame:
+def coverage_all_years(
+    files: DataFrame, scope: str = "row", years: Sequence[int] = COVERAGE_YEARS
+) -> DataFrame:
     """Coverage shares per state and year with the expansion flag."""
-    detail = coverage_shares(scan_period_files(files), scope).where(~is_total("Location"))
+    detail = coverage_shares(scan_period_files(files, years), scope).where(~is_total("Location"))
     flags = F.broadcast(expansion_lookup(files).select("Location", "expanded_medicaid"))
     return detail.join(flags, "Location", "inner").select(
         "Location", "Employer", "Medicaid", "Uninsured", "year", "Other", "expanded_medicaid"
@@ -175,7 +177,7 @@ def coverage_comparison(
     files: DataFrame, fips: DataFrame, years: Sequence[int] = (2008, 2018)
 ) -> DataFrame:
     """Coverage mix per state in the compared years with expansion flag and state code."""
-    rows = coverage_all_years(files).where(F.col("year").isin(list(years)))
+    rows = coverage_all_years(files, years=years)
     codes = fips.select("NAME", "state")
     joined = rows.join(codes, rows["Location"] == codes["NAME"], "inner")
     return joined.select(

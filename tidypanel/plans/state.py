@@ -61,10 +61,10 @@ STATE_KEY = ("kind", "state", "time", "category")
 STATE_ORDER = ("fetched_at", "response_id", "pos")
 
 
-def typed_state_candidates(decoded: DataFrame) -> DataFrame:
-    """Keyed candidates with typed measures: ``NUI_PT`` bigint and ``PCTUI_PT`` double (a
+def type_state_estimates(latest: DataFrame) -> DataFrame:
+    """Chosen records with typed measures: ``NUI_PT`` bigint and ``PCTUI_PT`` double (a
     percent, not rescaled); ``N/A``, empty and null give null, other text is an error."""
-    return state_estimate_candidates(decoded).withColumns(
+    return latest.select(*STATE_ESTIMATE_COLUMNS).withColumns(
         {
             "NUI_PT": strict_number("NUI_PT", "bigint", what="NUI_PT"),
             "PCTUI_PT": strict_number("PCTUI_PT", "double", what="PCTUI_PT"),
@@ -76,12 +76,12 @@ def latest_state_estimates(decoded: DataFrame) -> DataFrame:
     """Typed value of every state-level estimate from its most recently fetched record; ties
     go to the greater ``response_id`` (then record position)."""
     latest = latest_by_key(
-        typed_state_candidates(decoded),
+        state_estimate_candidates(decoded),
         list(STATE_KEY),
         list(STATE_ORDER),
         ["description", "NAME", "STABREV", "NUI_PT", "PCTUI_PT"],
     )
-    return latest.select(*STATE_ESTIMATE_COLUMNS)
+    return type_state_estimates(latest)
 
 
 def _race_rows(estimates: DataFrame) -> DataFrame:

@@ -38,27 +38,21 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def _shape_ok(doc: Column, body: Column) -> Column:
-    return (
-        doc.isNotNull()
-        & F.rtrim(body).endswith("]")
-        & F.schema_of_variant(doc).isin(list(_TEXT_ARRAY_SHAPES))
-    )
-
-
-def is_text_array_document(body: Column | str) -> Column:
-    """True when the body is a JSON array of arrays of strings or nulls."""
-    body = F.col(body) if isinstance(body, str) else body
-    return _shape_ok(F.try_parse_json(body), body)
-
-
 def with_rows(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add ``rows``: the body as ``array<array<string>>`` when it is an array of text arrays,
-    else null. JSON null cells stay null and text is kept exactly. The body is parsed once."""
-    doc = responses.withColumn("_doc", F.try_parse_json(F.col(body)))
+    else null. JSON null cells stay null and text is kept exactly. The body is parsed once.
+
+    The JSON parser stops after the first value and would accept text that follows it. So the
+    body is parsed as the first element of an array whose second one is the body's hash: the
+    hash is found there only if the body is exactly one value."""
+    seal = F.xxhash64(F.col(body))
+    sealed = F.concat(F.lit("["), F.col(body), F.lit(","), seal.cast("string"), F.lit("]"))
+    doc = responses.withColumn("_doc", F.try_parse_json(sealed))
+    value = F.try_variant_get(F.col("_doc"), "$[0]", "variant")
     rows = F.when(
-        _shape_ok(F.col("_doc"), F.col(body)),
-        F.try_variant_get(F.col("_doc"), "$", "array<array<string>>"),
+        (F.try_variant_get(F.col("_doc"), "$[1]", "bigint") == seal)
+        & F.schema_of_variant(value).isin(list(_TEXT_ARRAY_SHAPES)),
+        F.try_variant_get(F.col("_doc"), "$[0]", "array<array<string>>"),
     )
     # A JSON null in place of a whole record is not an array of text.
     rows = F.when(~F.exists(rows, lambda r: r.isNull()), rows)
@@ -84,12 +78,30 @@ def with_decoded(responses: DataFrame) -> DataFrame:
 
 def scan_json_rows(responses: DataFrame) -> DataFrame:
     """Every status-200 body that is an array of text arrays: ``response_id, rows``."""
-    df = distinct_responses(responses).where(F.col("status") == 200)
+    df = distinct_responses(responses.where(F.col("status") == 200))
     return with_rows(df).select(
         "response_id", F.explode(F.array_compact(F.array("rows"))).alias("rows")
     )
 
 
+def response_records(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """What each response gives: one text row per record of a valid one, cells bound by the
+    response's header; else a single row without ``pos``, with the ``reason`` of a rejected one.
+
+    Columns: ``response_id, request_id, fetched_at, status, reason, pos`` and ``fields``.
+    """
+    # Invalid responses explode a null array instead of being filtered out: a filter would be
+    # pushed below the parse and repeat it once per reference.
+    records = F.when(
+        F.col("reason").isNull(), F.slice("rows", 2, F.greatest(F.size("rows") - 1, F.lit(1)))
+    )
+    kept = ["response_id", "request_id", "fetched_at", "status", "reason"]
+    recs = with_decoded(responses).select(
+        *kept, F.get(F.col("rows"), 0).alias("header"), F.posexplode_outer(records).alias("pos", "cells")
+    )
+    return recs.select(*kept, "pos", *[bind_by_name("header", "cells", f).alias(f) for f in fields])
+
+
 def decode_records(
     responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS, deduplicate: bool = True
 ) -> DataFrame:
@@ -101,27 +113,7 @@ def decode_records(
     rows rather than on the raw bodies. Callers that keep only the latest record per key can
     skip it, since copies collapse there anyway.
     """
-    src = responses
-    # Invalid responses explode an empty array instead of being filtered out: a filter would be
-    # pushed below the parse and repeat it once per reference.
-    decoded = with_decoded(src)
-    records = F.when(
-        F.col("reason").isNull(), F.slice("rows", 2, F.greatest(F.size("rows") - 1, F.lit(1)))
-    )
-    recs = decoded.select(
-        "response_id",
-        "request_id",
-        "fetched_at",
-        F.get(F.col("rows"), 0).alias("header"),
-        F.posexplode(records).alias("pos", "cells"),
-    )
-    out = recs.select(
-        "response_id",
-        "request_id",
-        "fetched_at",
-        "pos",
-        *[bind_by_name("header", "cells", f).alias(f) for f in fields],
-    )
+    out = response_records(responses, fields).where("pos is not null").drop("status", "reason")
     return out.distinct() if deduplicate else out
 
 

@@ -41,10 +41,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a result as a CSV folder. An existing folder is an error unless the caller asks
-    for ``mode="overwrite"``."""
-    csv_ready(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a result as a new CSV folder. An existing folder is an error: nothing is deleted."""
+    csv_ready(df).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

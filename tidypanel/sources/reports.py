@@ -253,6 +253,8 @@ def latest_edition_files(files: DataFrame, paths: Sequence[str] | None = None) -
     if paths is not None:
         files = files.where(F.col("path").isin(list(paths)))
     editions = latest_report_editions(files).select("file_id")
+    if paths is not None:  # one row per path
+        editions = F.broadcast(editions)
     return files.join(editions, "file_id", "left_semi")
 
 

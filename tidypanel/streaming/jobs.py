@@ -140,7 +140,7 @@ def stream_latest_county_estimates(
         storage.merge_keyed(
             spark,
             table,
-            county.typed_county_candidates(batch),
+            county.county_candidates(batch),
             list(county.COUNTY_KEY),
             ["fetched_at", "fetch_id", "pos"],
             token=str(batch_id),
@@ -151,7 +151,7 @@ def stream_latest_county_estimates(
     stored = storage.read_committed(spark, table)
     if stored is None:
         return county.latest_county_estimates(spark.createDataFrame([], SCHEMAS["county_estimates"]))
-    return stored.select(*county.COUNTY_COLUMNS)
+    return county.type_county_records(stored)
 
 
 def fetch_status_daily(
