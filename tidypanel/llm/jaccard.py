@@ -2,7 +2,7 @@
 
 Put the shingles of two similar sets in any common order, and the sets share one among their
 first few. That holds for every order, so a pair is worth comparing only if it shares a prefix
-shingle under each of several orders. The first order puts frequent shingles last, which keeps
+shingle under each of several orders. The first order puts the most frequent shingles last, which keeps
 most documents from meeting at all; the others are checked for the pairs that do meet.
 
 Only components of linked documents are asked for, so a group of near copies need not be
@@ -25,7 +25,7 @@ from tidypanel.llm.repeats import pair_names
 from tidypanel.llm.shingles import shingle_sets
 from tidypanel.llm.tables import stored
 
-#: Shingles that the first order puts last at most, the most frequent ones.
+#: Shingles that the first order puts last at most, the most frequent ones, by powers of two.
 FREQUENT = 200_000
 #: A shingle is counted where this many documents of one batch hold it.
 NOTABLE = 3
@@ -83,8 +83,9 @@ def _first_equal(row: np.ndarray, name: np.ndarray, ids: np.ndarray, n: np.ndarr
     return np.where(n > 0, same, ids)
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray):
-    """Prefix shingles of the first order: ``key``, ``id``, set size ``n``, and ``shared`` if
+def _prefixes(size: int, percent: int, frequent: np.ndarray, level: np.ndarray):
+    """Prefix shingles of the first order, by the ``level`` of frequent ones: ``key``, ``id``, set
+    size ``n``, ``place`` in the order, and ``shared`` if
     another document of the part has it too. Then only one of them keeps the shingle as key, so
     that no key gathers many rows; ``shingle`` has it always."""
 
@@ -95,21 +96,23 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray):
                 ids = all_ids[first:last]
                 n = np.bincount(row, minlength=last - first)
                 single = _first_equal(row, name, ids, n) == ids
-                late = np.searchsorted(frequent, name)
-                late = (frequent[np.minimum(late, len(frequent) - 1)] == name) if len(frequent) else np.zeros(len(name), bool)
-                order = np.argsort(2 * row + late, kind="stable")  # names are sorted already
+                late = np.zeros(len(name), np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, name), len(frequent) - 1)
+                    late = np.where(frequent[at] == name, level[at], 0)
+                order = np.argsort(64 * row + late, kind="stable")  # names are sorted already
                 row, name = row[order], name[order]
                 place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
                 taken = (place < prefix_length(n, percent)[row]) & single[row]
-                row, name = row[taken], name[taken]
+                row, name, place = row[taken], name[taken], place[taken]
                 order = np.argsort(name, kind="stable")
-                row, name = row[order], name[order]
+                row, name, place = row[order], name[order], place[order]
                 new = np.append(True, name[1:] != name[:-1])[: len(name)]
                 shared = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1] > 1 if len(name) else new
                 key = np.where(new, name, pair_names(name, ids[row].astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(name.view(np.int64)), pa.array(ids[row]), pa.array(n[row].astype(np.int32)), pa.array(shared)],
-                    ["key", "shingle", "id", "n", "shared"],
+                    [pa.array(key.view(np.int64)), pa.array(name.view(np.int64)), pa.array(ids[row]), pa.array(n[row].astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(shared)],
+                    ["key", "shingle", "id", "n", "place", "shared"],
                 )
 
     return run
@@ -180,16 +183,19 @@ def near_duplicates(
     )
     often = (
         counted.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+        .orderBy(F.desc("n"), "shingle").limit(FREQUENT)
+        .select("shingle", F.ceil(F.log2("n")).cast("long").alias("level")).toArrow()
     )
-    frequent = np.sort(np.asarray(often["shingle"].combine_chunks()).view(np.uint64))
+    frequent = np.asarray(often["shingle"].combine_chunks()).view(np.uint64)
+    order = np.argsort(frequent)
+    frequent, level = frequent[order], np.asarray(often["level"].combine_chunks())[order]
 
     shingles = texts.mapInArrow(
-        _prefixes(size, percent, frequent), "key long, shingle long, id long, n int, shared boolean"
+        _prefixes(size, percent, frequent, level), "key long, shingle long, id long, n int, place int, shared boolean"
     )
     same = Window.partitionBy("key")
     meeting = stored(
-        shingles.select("shingle", "id", "n", ((F.count("*").over(same) > 1) | F.col("shared")).alias("meets"))
+        shingles.select("shingle", "id", "n", "place", ((F.count("*").over(same) > 1) | F.col("shared")).alias("meets"))
         .where("meets").drop("meets"),
         "shared-shingles",
     )
@@ -224,6 +230,10 @@ def near_duplicates(
     enough = (
         f"common > ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100)"
     )
+    # Nothing before the first common shingle is shared, so it leaves room for the least overlap
+    # in both sets. Every similar pair has such a shingle, and it is in both prefixes.
+    overlap = f"ceil({percent} * (n + other_n) / {100 + percent})"
+    first_common = f"place <= n - {overlap} and other_place <= other_n - {overlap}"
     # One leader is the first holder, often the text that others were copied from. The other
     # draws are the same for all shingles too, so near copies find the same leaders.
     draws = [F.min(F.struct((F.xxhash64("id", F.lit(i)) if i else F.col("id")).alias("draw"), "id", "n")) for i in range(LEADERS)]
@@ -248,14 +258,13 @@ def near_duplicates(
         "placed-shingles",
     )
     split = placed.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("split")).where("split")
-    apart = placed.join(split, "shingle").select("shingle", "id", "n", "component")
-    others = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+    apart = placed.join(split, "shingle").select("shingle", "id", "n", "place", "component")
+    others = apart.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "component")])
     rest = (
         apart.join(others, "shingle")
-        .where(f"id > other_id and component <> other_component and {lengths_fit}")
-        .groupBy("id", "other_id", "n", "other_n").agg(F.count("*").alias("common"))
-        .where(enough)
+        .where(f"id > other_id and component <> other_component and {lengths_fit} and {first_common}")
         .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+        .distinct()
     )
     joined = components(links.union(similar(rest)))
     return (
