@@ -34,9 +34,10 @@ from tidypanel.llm.tables import stored
 ANCHORS = (32, 64)
 #: Bytes of text that are named at once; longer texts are cut into overlapping parts.
 PART = 1 << 20
+#: Positions whose names are doubled together, few enough for a processor's cache.
+NAMED = 1 << 15
 _POSITION = np.uint64((1 << 21) - 1)
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
-_BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -49,16 +50,27 @@ def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return name
 
 
+def byte_blocks(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on as one number; zeros follow the last byte."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
 def string_names(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """Names of the strings of the given lengths at every position where they fit."""
-    names, size, found = _BYTES[data], 1, {}
-    for length in sorted(lengths):
-        while size * 2 <= length:
-            names = pair_names(names[: max(0, len(names) - size)], names[size:])
-            size *= 2
-        ahead = length - size  # the rest is covered by an overlapping string
-        found[length] = pair_names(names[: max(0, len(names) - ahead)], names[ahead:]) if ahead else names
-    return [found[length] for length in lengths]
+    """Names of the strings of the given lengths, 8 or more, at every position where they fit."""
+    found: list[list] = [[] for _ in lengths]
+    for start in range(0, max(1, len(data)), NAMED):
+        names = byte_blocks(data[start : start + NAMED + max(lengths) - 1])[:-7] * _ODD[1]
+        names ^= names >> np.uint64(29)
+        size = 8
+        for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+            while size * 2 <= lengths[i]:
+                names = pair_names(names[: max(0, len(names) - size)], names[size:])
+                size *= 2
+            ahead = lengths[i] - size  # the rest is covered by an overlapping string
+            whole = pair_names(names[: max(0, len(names) - ahead)], names[ahead:]) if ahead else names
+            found[i].append(whole[:NAMED])
+    return [np.concatenate(f) for f in found]
 
 
 def least_in_window(values: np.ndarray, window: int) -> np.ndarray:

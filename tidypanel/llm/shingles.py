@@ -7,14 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tidypanel.llm.repeats import joined_texts, pair_names, string_names
+from tidypanel.llm.repeats import byte_blocks, joined_texts, pair_names
 
 #: Bytes of text that are cut into words at once; a longer text is taken alone.
 PART = 1 << 20
+#: Bytes whose words are named together, few enough for a processor's cache.
+NAMED = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Which bits of a block count if so many of its bytes are filled.
+_FILLED = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def word_names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -23,16 +27,19 @@ def word_names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[data]
     inside = np.concatenate([[True], space, [True]])
     begin = np.flatnonzero(inside[:-1] & ~inside[1:])
-    end = np.flatnonzero(~inside[:-1] & inside[1:])
-    length = end - begin
-    names = np.zeros(len(begin), np.uint64)
-    data, size = _LOWER[data], 1
-    level = string_names(data, 1)[0]
-    while len(begin) and size <= length.max():  # a word is a pair of overlapping strings
-        fit = np.flatnonzero((length >= size) & (length < 2 * size))
-        names[fit] = pair_names(level[begin[fit]], level[end[fit] - size])
-        level = pair_names(level[: max(0, len(level) - size)], level[size:])
-        size *= 2
+    length = np.flatnonzero(~inside[:-1] & inside[1:]) - begin
+    # Each word is a row of blocks of eight bytes, the last one filled up with zeros.
+    count = (length + 7) // 8
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(begin, count) + 8 * place
+    left = np.minimum(np.repeat(begin + length, count) - at, 8)
+    names = byte_blocks(_LOWER[data])[at] & _FILLED[left]
+    while len(names) > len(begin):  # neighbouring blocks of a word become one
+        first = np.flatnonzero(place % 2 == 0)
+        paired = place[first] + 1 < np.repeat(count, count)[first]
+        joined = names[first]
+        joined[paired] = pair_names(joined[paired], names[first[paired] + 1])
+        names, place, count = joined, place[first] // 2, (count + 1) // 2
     return begin, pair_names(names, length.astype(np.uint64))
 
 
@@ -60,7 +67,11 @@ def word_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         inner = offsets[first + 1 : last] - offsets[first]
         data = np.insert(joined[offsets[first] : offsets[last]], inner, 32)
         starts = np.append(0, inner + np.arange(1, len(inner) + 1))
-        begin, words = word_names(data)
+        edges = np.searchsorted(starts, np.arange(NAMED, len(data), NAMED))
+        edges = np.unique([0, *starts[edges[edges < len(starts)]], len(data)])
+        found = [(low, *word_names(data[low:high])) for low, high in zip(edges[:-1], edges[1:])] or [(0, *word_names(data))]
+        begin = np.concatenate([low + begin for low, begin, _ in found])
+        words = np.concatenate([names for _, _, names in found])
         yield first, last, np.searchsorted(starts, begin, side="right") - 1, words
         first = last
 
@@ -84,7 +95,9 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.nda
                 rows.append(few)
                 names.append(sequence_names(words, short)[at[few]])
         row, name = np.concatenate(rows), np.concatenate(names)
-        order = np.lexsort((name, row))
+        order = np.argsort(name)
+        short_row = row[order].astype(np.uint16 if last - first <= 1 << 16 else np.int64)  # sorts faster
+        order = order[np.argsort(short_row, kind="stable")]
         row, name = row[order], name[order]
         new = np.append(True, (row[1:] != row[:-1]) | (name[1:] != name[:-1]))[: len(row)]
         yield first, last, row[new], name[new]
