@@ -6,8 +6,10 @@ directions are a product code: every pair of one direction for each half of the
 that the filters of a vector can be listed from two short tables. Vectors are joined on common
 filters, and only pairs whose exact cosine reaches the bound are linked.
 
-With the default code, a pair at a cosine of 0.9 shares about six filters on average and is
-missed in less than one case in a hundred; closer pairs are missed more seldom.
+The filters of one code stand or fall together: a vector that lies badly to its directions is in
+few of them or none, and one code misses a quarter of the pairs at a cosine of 0.9. So there are
+several codes, each in a rotation of its own. Together they miss less than one such pair in a
+hundred; closer pairs are missed more seldom.
 """
 
 from __future__ import annotations
@@ -23,16 +25,21 @@ from tidypanel.llm.graph import components
 from tidypanel.llm.tables import stored
 from tidypanel.llm.vectors import matrix, one_per_id
 
-#: Directions of each half; the filters are all pairs of them.
+#: Directions of each half; the filters of a code are all pairs of them.
 HALF_CODES = 256
+#: Codes at least, and codes times dimensions at least: caps hold fewer vectors in narrow spaces.
+CODES = 4
+CODE_DIMENSIONS = 256
 #: A filter holds a vector if their cosine is this many standard deviations above that of
 #: random directions.
 DEVIATIONS = 3.4
 #: Vectors of one filter that are compared in one task with as many others.
 BLOCK = 512
+#: Earlier filters that are looked at together for pairs that were counted there.
+MEMBER_FILTERS = 2048
 
 
-def _code(width: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def _code(width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A rotation into an even number of at least 32 dimensions, and unit directions."""
     full = max(32, width + width % 2)
     random = np.random.default_rng(seed)
@@ -41,19 +48,26 @@ def _code(width: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     return rotation, halves / np.linalg.norm(halves, axis=2, keepdims=True)
 
 
-def filters_of(units: np.ndarray, rotation: np.ndarray, halves: np.ndarray) -> list[np.ndarray]:
+def codes_for(width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Independent codes for vectors of ``width`` dimensions."""
+    count = max(CODES, -(-CODE_DIMENSIONS // max(32, width)))
+    return [_code(width, seed) for seed in range(7, 7 + count)]
+
+
+def filters_of(units: np.ndarray, codes: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """For each unit vector the sorted numbers of all filters that hold it."""
-    turned = units @ rotation
-    half = turned.shape[1] // 2
-    first = turned[:, :half] @ halves[0].T / np.sqrt(2)
-    second = turned[:, half:] @ halves[1].T / np.sqrt(2)
-    least = DEVIATIONS / np.sqrt(turned.shape[1])
-    found = []
-    for a, b in zip(first, second):
-        rows = np.flatnonzero(a + b.max() >= least)  # only these can reach the threshold
-        i, j = np.nonzero(a[rows, None] + b >= least)
-        found.append(rows[i] * HALF_CODES + j)
-    return found
+    found: list[list[np.ndarray]] = [[] for _ in units]
+    for number, (rotation, halves) in enumerate(codes):
+        turned = units @ rotation
+        half = turned.shape[1] // 2
+        first = turned[:, :half] @ halves[0].T / np.sqrt(2)
+        second = turned[:, half:] @ halves[1].T / np.sqrt(2)
+        least = DEVIATIONS / np.sqrt(turned.shape[1])
+        for held, a, b in zip(found, first, second):
+            rows = np.flatnonzero(a + b.max() >= least)  # only these can reach the threshold
+            i, j = np.nonzero(a[rows, None] + b >= least)
+            held.append((number * HALF_CODES + rows[i]) * HALF_CODES + j)
+    return [np.concatenate(held) for held in found]
 
 
 def _solve(width: int, least: float):
@@ -73,14 +87,14 @@ def _solve(width: int, least: float):
         held = table["filters"].combine_chunks()
         owner = np.repeat(np.arange(len(ids)), np.asarray(held.value_lengths()))
         values = np.asarray(held.flatten())
-        earlier = values < code
-        names, at = np.unique(values[earlier], return_inverse=True)
-        if len(names) and linked.any():
-            touched = linked.any(1)
-            member = np.zeros((len(ids), len(names)), np.float32)
-            member[owner[earlier], at] = 1
-            member[~touched] = 0
-            member = member[:, member.sum(0) > 1]
+        earlier = (values < code) & linked.any(1)[owner]
+        _, at, holders = np.unique(values[earlier], return_inverse=True, return_counts=True)
+        common = np.cumsum(holders > 1) - 1
+        owner, at = owner[earlier][holders[at] > 1], common[at[holders[at] > 1]]
+        for start in range(0, int((holders > 1).sum()), MEMBER_FILTERS):
+            part = (at >= start) & (at < start + MEMBER_FILTERS)
+            member = np.zeros((len(ids), MEMBER_FILTERS), np.float32)
+            member[owner[part], at[part] - start] = 1
             linked &= (member @ member.T) == 0
         counts = linked @ weights
         # The least linked vector stands for all links of a vector; others follow in stars.
@@ -130,12 +144,12 @@ def link_vectors(
     usable = stored(usable, "vectors")
     classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    rotation, halves = _code(width)
+    codes = codes_for(width)
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = matrix(batch.column(1), width)
-            found = filters_of(units / np.linalg.norm(units, axis=1, keepdims=True), rotation, halves)
+            found = filters_of(units / np.linalg.norm(units, axis=1, keepdims=True), codes)
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])])
             values = np.concatenate(found) if found else np.empty(0)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
