@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of public licence texts and notices, normalised as ``normalised`` does.
+#: Sentences of public licence texts and notices, cut and normalised as ``sentences`` does.
 SENTENCES = {
     "mit_name": "mit license",
     "mit_named": "the mit license",
@@ -32,7 +32,11 @@ SENTENCES = {
     "gpl_free": "this program is free software",
     "gpl3_or_later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2_or_later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl_hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl_terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3_later": "either version 3 of the license or at your option any later version",
+    "gpl2_later": "either version 2 of the license or at your option any later version",
+    "gpl_hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl_implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd_source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -62,9 +66,13 @@ RULES = [
     ("Apache-2.0", "notice", ["apache_header"]),
     ("GPL-3.0-only", "notice", ["gpl3_notice"]),
     ("GPL-3.0-only", "notice", ["gpl3_program"]),
-    ("GPL-3.0-or-later", "header", ["gpl_free", "gpl3_or_later", "gpl_hope"]),
+    ("GPL-3.0-or-later", "header", ["gpl_free", "gpl3_or_later", "gpl_hope", "gpl_implied"]),
+    ("GPL-3.0-or-later", "header", ["gpl_free", "gpl_terms", "gpl3_later", "gpl_hope", "gpl_implied"]),
+    ("GPL-3.0-or-later", "header", ["gpl_free", "gpl_terms", "gpl3_later"]),
     ("GPL-3.0-or-later", "header", ["gpl_free", "gpl3_or_later"]),
-    ("GPL-2.0-or-later", "header", ["gpl_free", "gpl2_or_later", "gpl_hope"]),
+    ("GPL-2.0-or-later", "header", ["gpl_free", "gpl2_or_later", "gpl_hope", "gpl_implied"]),
+    ("GPL-2.0-or-later", "header", ["gpl_free", "gpl_terms", "gpl2_later", "gpl_hope", "gpl_implied"]),
+    ("GPL-2.0-or-later", "header", ["gpl_free", "gpl_terms", "gpl2_later"]),
     ("GPL-2.0-or-later", "header", ["gpl_free", "gpl2_or_later"]),
     ("BSD-3-Clause", "text", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]),
     ("BSD-2-Clause", "text", ["bsd_grant", "bsd_source", "bsd_binary"]),
@@ -81,6 +89,8 @@ RULES = [
 ]
 #: Every known sentence holds one of these words; texts without them are not cut up.
 CUES = ["licen", "permi", "warrant", "redistribut", "rights reserved", "liable", "this program is free", "public domain"]
+#: The end of a sentence; the full stop of "v. 2.0" is none.
+_END = r"[.!?;:]+(?!(?<=\b[vV]\.)[^\p{L}\p{N}]+\d)[\"')]*\s+"
 _FOUND = "array<struct<licence:string,form:string>>"
 
 
@@ -89,17 +99,31 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def without_stars(text: Column) -> Column:
+    """The text without the stars that begin the lines of its ``/* ... */`` comments, which
+    would pass for list items."""
+
+    def opened(part: Column, i: Column) -> Column:
+        comment = F.substring_index(part, "*/", 1)
+        rest = F.substring(part, F.length(comment) + 1, F.length(part))
+        bare = F.concat(F.regexp_replace(comment, r"\n[ \t]*\*+", "\n"), rest)
+        return F.when((i > 0) & F.contains(part, F.lit("*/")), bare).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, r"/\*"), opened), " ")
+
+
 def sentences(text: Column) -> Column:
     """Normalised sentences: they end at . ! ? ; or : before white space, at list numbers and
-    at blank lines; other line ends are white space, since licence texts are wrapped."""
-    cut = F.split(text, r"[.!?;:]+[\"')]*\s+|\n\s*\n|\n\s*(?:\d+[.)]|[*-])\s+")
+    at lines without letters and digits; other line ends are white space, since licence texts
+    are wrapped."""
+    cut = F.split(text, _END + r"|\n[^\p{L}\p{N}\n]*\n|\n\s*(?:(?:#+|//+)\s*)?(?:\d+[.)]|[*-])\s+")
     return F.transform(cut, normalised)
 
 
 def lines(text: Column) -> Column:
     """Normalised sentences that end at every line end too, for one-line notices that follow
     a line without a full stop."""
-    return F.transform(F.split(text, r"[.!?;:]+[\"')]*\s+|\n"), normalised)
+    return F.transform(F.split(text, _END + r"|\n"), normalised)
 
 
 def _identifiers(parts: Column) -> Column:
@@ -154,7 +178,7 @@ def recognise_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cued = F.lit(False)
     for cue in CUES:
         cued = cued | F.contains(lowered, F.lit(cue))
-    by_sentence = _identifiers(sentences(text))
+    by_sentence = _identifiers(sentences(without_stars(text)))
     by_line = _identifiers(lines(text))
     empty = F.array().cast("array<string>")
     found = F.when(
