@@ -19,19 +19,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidypanel.llm.tables import stored
+
 #: Labelled texts of each class that are used at most: half for the dictionary, half to calibrate.
 SAMPLE_TEXTS = 3000
-#: Characters that a sample text gives at most.
-SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 110 * 1024
+#: Bytes of a slice of text in a dictionary, at least.
+SLICE_BYTES = 64
 #: Texts are compressed in blocks, so that the dictionary matters in all parts of a long text.
 BLOCK_BYTES = 4096
 LEVEL = 6
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t[:share] for t in texts)[:DICTIONARY_BYTES]
+def slices_of(text: bytes, share: int, place: int) -> list[bytes]:
+    """Slices of about ``share`` bytes in all, one from a random place in each of as many equal
+    parts of the text, in random order; a text that is no longer is taken whole."""
+    if len(text) <= share:
+        return [text]
+    count = max(1, share // SLICE_BYTES)
+    size = share // count
+    random = np.random.default_rng(place % 2**63)
+    starts = (np.arange(count) + random.random(count)) * (len(text) - size + 1) / count
+    return [text[at : at + size] for at in random.permutation(starts).astype(int).tolist()]
+
+
+def _dictionary(slices: list[bytes]) -> bytes:
+    """Slices joined up to the dictionary's size, without those that it holds already."""
+    joined = bytearray()
+    for part in slices:
+        if len(joined) < DICTIONARY_BYTES and part not in joined:
+            joined += part + b"\n"
+    return bytes(joined[:DICTIONARY_BYTES])
 
 
 @dataclass
@@ -78,31 +96,64 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the model on ``labelled`` rows with label 1 (good) or 0 (bad).
 
-    At most SAMPLE_TEXTS texts of each class reach the driver, those with the smallest hash of
-    ``order_col``. Rows with a null text or label are left out. Without rows of both classes
-    there is nothing to learn and every text scores the share of good rows (0.5 without rows).
+    At most SAMPLE_TEXTS texts of each class are used, those with the smallest hash of
+    ``order_col``. They are read whole, but only slices for the dictionaries and measures for
+    the calibration reach the driver. Rows with a null text or label are left out. Without rows
+    of both classes there is nothing to learn and every text scores the share of good rows (0.5
+    without rows).
     """
     rows = labelled.select(
         labelled[label_col].cast("int").alias("label"),
-        F.substring(labelled[text_col], 1, SAMPLE_CHARS).alias("text"),
+        labelled[text_col].alias("text"),
         F.xxhash64(labelled[order_col]).alias("place"),
     ).where("label in (0, 1) and text is not null")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    texts = {
-        label: [
-            r.text.encode()
-            for r in rows.where(F.col("label") == label).orderBy("place", "text").limit(SAMPLE_TEXTS).collect()
-        ]
-        for label in (0, 1)
-    }
-    halves = {label: len(found) // 2 for label, found in texts.items()}
-    model = QualityModel(_dictionary(texts[1][: halves[1]]), _dictionary(texts[0][: halves[0]]))
-    compressors = model.compressors()
-    rest = [(t, label) for label in (0, 1) for t in texts[label][halves[label] :]]
-    measured = np.array([features(t, compressors) for t, _ in rest]).reshape(-1, 4)
-    labels = np.array([label for _, label in rest], dtype=float)
+    sample, shares = F.lit(False), {0: 0, 1: 0}
+    calibrates = F.lit(False)
+    for label in counts:
+        of_class = F.col("label") == label
+        places = [r.place for r in rows.where(of_class).select("place").orderBy("place").limit(SAMPLE_TEXTS).collect()]
+        half = len(places) // 2
+        # Twice what fits, since repeated slices are left out.
+        shares[label] = 2 * max(SLICE_BYTES, DICTIONARY_BYTES // max(1, half))
+        sample = sample | (of_class & (F.col("place") <= places[-1]))
+        calibrates = calibrates | (of_class & (F.col("place") >= places[half]))
+    chosen = stored(rows.where(sample).withColumn("calibrates", calibrates), "quality-sample")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (label, place, number, part)
+                for label, text, place in zip(*(batch.column(i).to_pylist() for i in range(3)))
+                for number, part in enumerate(slices_of(text.encode(), shares[label], place))
+            ]
+            columns = list(zip(*found)) if found else [[]] * 4
+            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["label", "place", "number", "part"])
+
+    slices = chosen.where("not calibrates").select("label", "text", "place").mapInArrow(
+        cut, "label int, place long, number int, part binary"
+    ).collect()
+    # Slices of all texts take turns, so that each text gives some before the dictionary is full.
+    slices.sort(key=lambda r: (r.number, r.place, r.part))
+    model = QualityModel(*(_dictionary([bytes(r.part) for r in slices if r.label == label]) for label in (1, 0)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            measured = [list(features(t.as_py().encode(), compressors)) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(measured, pa.list_(pa.float64()))], ["label", "place", "features"]
+            )
+
+    rest = chosen.where("calibrates").select("label", "text", "place").mapInArrow(
+        measure, "label int, place long, features array<double>"
+    ).collect()
+    rest.sort(key=lambda r: (r.label, r.place, r.features))
+    measured = np.array([r.features for r in rest]).reshape(-1, 4)
+    labels = np.array([r.label for r in rest], dtype=float)
     share = counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5
-    if not texts[0] or not texts[1]:
+    if len(counts) < 2:
         share = min(max(share, 1e-6), 1 - 1e-6)
         model.centre, model.spread = np.zeros(4), np.ones(4)
         model.weights = np.array([0, 0, 0, 0, np.log(share / (1 - share))])
