@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidypanel.llm.repeats import pair_names
 from tidypanel.llm.tables import stored
 from tidypanel.llm.vectors import matrix, one_per_id
 
@@ -37,6 +38,11 @@ def _best(vectors: DataFrame, of: str, order: list, k: int) -> DataFrame:
     return vectors.withColumn("rank", number).where(F.col("rank") <= k)
 
 
+def scattered(ids: np.ndarray) -> np.ndarray:
+    """A hash of each id, by which rows are dealt evenly even if all ids have a common factor."""
+    return pair_names(ids.astype(np.uint64), np.zeros(len(ids), np.uint64))
+
+
 def top_inner_products(
     vectors: DataFrame,
     is_query: str,
@@ -131,14 +137,14 @@ def top_inner_products(
                 away = _distances(extended(batch.column(1), as_query), pivots)
                 cell = away.argmin(1)
                 if as_query:  # to its group's every slice
-                    first = np.array([parts[c][0] + i % parts[c][1] for c, i in zip(cell, ids.tolist())])
+                    first = np.array([parts[c][0] + i % parts[c][1] for c, i in zip(cell, scattered(ids).tolist())])
                     row = np.repeat(np.arange(len(ids)), slices)
                     group, part = np.repeat(first, slices), np.tile(np.arange(slices), len(ids))
                 else:  # to the groups that it may matter to
                     away = away[np.arange(len(cell)), cell]
                     matters = (away[:, None] >= reach[:, cell, 0].T) & (away[:, None] <= reach[:, cell, 1].T)
                     row, group = np.nonzero(matters)
-                    part = ids[row] % slices
+                    part = (scattered(ids) % np.uint64(slices))[row]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(group.astype(np.int32)),
