@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidypanel.llm import caps, jaccard, lengths, licences, packing, passages, pieces, quality, repeats, shards, topk
+from tidypanel.llm import caps, codes, infill, jaccard, lengths, licences, packing, passages, pieces, quality, repeats, shards, tokens, topk
 from tidypanel.llm.tables import read_corpus, stored
 
 
@@ -86,3 +86,26 @@ def near_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones, edits included."""
     return passages.shared_passages(read_corpus(spark, source_dir, "documents"))
+
+
+def document_infills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut at two line ends and reordered for filling in its middle, as digests of
+    the new text and of the old one put together again from it."""
+    framed = infill.frame_texts(read_corpus(spark, source_dir, "documents"))
+    return infill.with_digests(infill.fill_in_middle(framed)).withColumnRenamed("lines", "n")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors."""
+    return codes.compress_vectors(read_corpus(spark, source_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
+    encoded = tokens.encode_texts(read_corpus(spark, source_dir, "documents"))
+    return tokens.decode_texts(encoded).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
