@@ -40,13 +40,14 @@ def test_tokens_equal_the_library(docs):
     library = tiktoken.Encoding("own", pat_str=lengths.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = dict(enumerate(odd_texts())) | {None: "a\nb\nc"}
     rows = tokens.decode_texts(tokens.encode_texts(docs)).collect()
+    assert {r.doc_id: r.decoded for r in tokens.encode_texts(docs, decoded=True).collect()} == {r.doc_id: r.decoded for r in rows}
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == library.encode_ordinary(text)
         assert bytes(row.decoded).decode() == text
-        ends = np.frombuffer(row.ends, "<u8").tolist()
+        ends = np.frombuffer(row.ends, "<u4").tolist()
         assert ends == np.cumsum([len(library.decode_single_token_bytes(i)) for i in ids]).tolist()
 
 

@@ -102,8 +102,7 @@ def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    encoded = tokens.encode_texts(read_corpus(spark, source_dir, "documents"))
-    return tokens.decode_texts(encoded).select(
+    return tokens.encode_texts(read_corpus(spark, source_dir, "documents"), decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

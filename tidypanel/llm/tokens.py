@@ -47,9 +47,9 @@ _JOINED = [
 JOINED = np.array([[state in states for states in _JOINED] for state in range(8)])
 
 #: Characters that are scanned at once, and texts are put together up to this size.
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 #: Words that a task remembers at most; beyond that it starts anew.
-MEMORY = 1_000_000
+MEMORY = 500_000
 
 
 def _after(state: int, kind: int) -> int:
@@ -119,6 +119,14 @@ class Codec:
         self.ranks = vocabulary.ranks
         self.kinds = vocabulary.kinds
         self.words: dict[str, bytes] = {}
+        self.single = [self.ranks.get(bytes([b]), -1) for b in range(256)]
+        # What each two tokens make that are one when joined.
+        self.pairs = {
+            self.ranks[token[:i]] << 32 | self.ranks[token[i:]]: rank
+            for token, rank in self.ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in self.ranks and token[i:] in self.ranks
+        }
         # All tokens in one string of bytes, with the place and size of each.
         count = 1 + max(self.ranks.values(), default=-1)
         tokens = [b""] * count
@@ -174,32 +182,52 @@ class Codec:
 
     def merged(self, word: bytes) -> list[int]:
         """Ranks that are left when the pair with the lowest rank is merged, the leftmost of
-        equals first, for as long as there is one. Takes n log n steps for n bytes."""
+        equals first, for as long as there is one."""
         if word in self.ranks:
             return [self.ranks[word]]
-        size = len(word)
-        ends = list(range(1, size + 1))  # of the part that starts there
-        before = list(range(-1, size - 1))  # where the part before starts
-        heap = [(self.ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in self.ranks]
-        heapq.heapify(heap)
-
-        def offer(start: int, end: int) -> None:
-            rank = self.ranks.get(word[start:end])
-            if rank is not None:
-                heapq.heappush(heap, (rank, start, end))
-
+        parts = [self.single[b] for b in word]
+        return self._merge_long(parts) if len(parts) > 100 else self._merge(parts)
+
+    def _merge(self, parts: list[int]) -> list[int]:
+        get, none = self.pairs.get, len(self.sizes)
+        ranks = [get(a << 32 | b, none) for a, b in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [lowest]
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = get(lowest << 32 | parts[at + 1], none)
+            if at:
+                ranks[at - 1] = get(parts[at - 1] << 32 | lowest, none)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same in n log n steps for n parts."""
+        size = len(parts)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap: list[tuple[int, int, int, int]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < size:
+                left, right = parts[at], parts[after[at]]
+                rank = self.pairs.get(left << 32 | right)
+                if rank is not None:
+                    heapq.heappush(heap, (rank, at, left, right))
+
+        for at in range(size - 1):
+            offer(at)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if not middle or middle >= size or ends[middle] != end:
-                continue  # one of the parts has been merged since
-            ends[start], ends[middle] = end, 0
-            if end < size:
-                before[end] = start
-                offer(start, ends[end])
-            if start:
-                offer(before[start], end)
-        return [self.ranks[word[i:end]] for i, end in enumerate(ends) if end]
+            rank, at, left, right = heapq.heappop(heap)
+            other = after[at]
+            if parts[at] != left or other >= size or parts[other] != right:
+                continue  # one of the two has been merged since
+            parts[at], parts[other] = rank, -1
+            after[at] = after[other]
+            if after[at] < size:
+                before[after[at]] = at
+            offer(before[at])
+            offer(at)
+        return [part for part in parts if part >= 0]
 
     def _word(self, word: str) -> bytes:
         ids = np.array(self.merged(word.encode()), "<u4").tobytes()
@@ -226,7 +254,7 @@ class Codec:
 
     def ends(self, ids: bytes) -> np.ndarray:
         """Offset of the byte at which each token ends in its text."""
-        return np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+        return np.cumsum(self.sizes[np.frombuffer(ids, "<u4")], dtype="<u4")
 
     def decode(self, ids: bytes, ends: np.ndarray) -> bytes:
         """The bytes of the text, all gathered at once by the offsets of the tokens."""
@@ -267,27 +295,35 @@ def _vocabulary(path: str | None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: id, ``ids`` and ``ends``, both packed as little-endian
-    unsigned integers: the tokens' ids (32 bits each) and the byte of the text at which each
-    token ends (64 bits each), for finding the text of any stretch of tokens.
-
-    ``vocabulary`` is a file of ranked tokens and defaults to ``byte_bpe_50k.tiktoken`` in the
-    folder that TOKENIZER_DIR names; only the calling process reads it. Nothing in a text
-    counts as a special token. A null text is taken as empty and has no tokens. Repeated rows
-    and null ids are kept; other columns are not read.
+    unsigned 32-bit integers: the tokens' ids and the byte of the text at which each token ends,
+    for finding the text of any stretch of tokens. With ``decoded``, also the bytes that the ids
+    decode to, as ``decode_texts`` gives them for stored tokens.
+
+    ``vocabulary`` is a file of ranked tokens, all single bytes among them. It defaults to
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names; only the calling process
+    reads it. Nothing in a text counts as a special token. A null text is taken as empty and has
+    no tokens. Repeated rows and null ids are kept; other columns are not read.
     """
     known = _vocabulary(vocabulary)
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary, ends binary"
+    schema += ", decoded binary" * decoded
+    names = [id_col, "ids", "ends", "decoded"][: 3 + decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(known)
         for batch in batches:
             for first, texts in _groups(batch.column(1)):
                 ids = codec.encode(texts)
-                ends = [codec.ends(i).astype("<u8").tobytes() for i in ids]
-                columns = [batch.column(0).slice(first, len(texts)), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "ends"])
+                ends = [codec.ends(i) for i in ids]
+                columns = [ids, [e.tobytes() for e in ends]]
+                if decoded:
+                    columns.append(list(map(codec.decode, ids, ends)))
+                own = batch.column(0).slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([own, *(pa.array(c, pa.binary()) for c in columns)], names)
 
     return docs.select(docs[id_col], docs[text_col]).mapInArrow(encode, schema)
 
@@ -296,15 +332,14 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
     """The rows of ``encode_texts`` with ``decoded``, the bytes of the text that ``ids`` stand
     for, after all other columns."""
     known = _vocabulary(vocabulary)
-    names = [*encoded.columns, "decoded"]
-    place = encoded.columns.index("ids"), encoded.columns.index("ends")
     schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
+    place = encoded.columns.index("ids"), encoded.columns.index("ends")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(known)
         for batch in batches:
             ids, ends = (batch.column(i) for i in place)
-            texts = [codec.decode(i.as_py(), np.frombuffer(e.as_py(), "<u8").astype(np.int64)) for i, e in zip(ids, ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names)
+            texts = [codec.decode(i.as_py(), np.frombuffer(e.as_py(), "<u4")) for i, e in zip(ids, ends)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], schema.names)
 
     return encoded.mapInArrow(decode, schema)
