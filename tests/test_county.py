@@ -45,7 +45,7 @@ def test_latest_table_merges_increments_like_one_pass(spark, odd_dir, tmp_path):
             spark, root, county.county_candidates(part), list(county.COUNTY_KEY),
             ["fetched_at", "fetch_id", "pos"], token, ["state", "time"],
         )
-    merged = storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)
+    merged = county.type_county_records(storage.read_committed(spark, root))
     once = county.latest_county_estimates(records)
     assert merged.exceptAll(once).count() == 0 and once.exceptAll(merged).count() == 0
     # Merging an increment again changes nothing.
@@ -53,7 +53,7 @@ def test_latest_table_merges_increments_like_one_pass(spark, odd_dir, tmp_path):
         spark, root, county.county_candidates(records), list(county.COUNTY_KEY),
         ["fetched_at", "fetch_id", "pos"], "again", ["state", "time"],
     )
-    again = storage.read_committed(spark, root).select(*county.COUNTY_COLUMNS)
+    again = county.type_county_records(storage.read_committed(spark, root))
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
 
 

@@ -129,6 +129,21 @@ def test_editions_skip_downloads_without_cells(spark):
     assert [(r.file_id, r.downloads) for r in got] == [(1, 3)]
 
 
+def test_editions_are_the_downloads_with_cells(spark):
+    # Made-up downloads, each the only one of its path, with unusual headers and ends.
+    bodies = [
+        'Location,A "b" c\nUnited States,1\n', "Location,A\rb\nUnited States,1\n", "Location,A\n\rUnited States,1\n",
+        '"Location","A\nb"\r\n\r\nUnited States,1', "\n\r\nLocation,A\n\n", "Location,A\n\r", "Location,A", "Location,A\n,",
+        'Location,A\n""\n', "Location,\nx", "A,B\nx,1\n", "",
+    ]
+    df = spark.createDataFrame(
+        [(i, f"reports/{i}.csv", f"T\nF\n{body}") for i, body in enumerate(bodies)], "file_id bigint, path string, content string"
+    ).withColumn("downloaded_at", F.timestamp_seconds(F.lit(1)))
+    parsed = {r.file_id for r in reports.parse_report_files(df).collect()}
+    assert parsed == {r.file_id for r in reports.latest_report_editions(df).collect()}
+    assert {0, 1, 2, 3} <= parsed
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "mid_dir"])
 def test_decode_matches_reference_sql(spark, request, folder):
     from tests.oracle import assert_same, duckdb_frame

@@ -9,11 +9,12 @@ the session's shared folder (``spark.checkpoint.dir``), in a folder derived from
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidypanel.plans import audits, county, publish, reports, state
+from tidypanel.plans import audits, county, filling, history, panels, publish, reports, state
 from tidypanel.sources import api, storage
 from tidypanel.sources import reports as report_files
 from tidypanel.sources.csv_sink import read_csv_text
@@ -310,6 +311,18 @@ def coverage_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.coverage_all_years(_files(spark, source_dir))
 
 
+def state_year_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uninsured rate, expansion decision, eligibility limit and coverage per state and year."""
+    files = _files(spark, source_dir)
+    return panels.state_year_panel(
+        _trend(spark, source_dir),
+        reports.expansion_lookup(files),
+        reports.eligibility_history(files),
+        reports.scan_period_files(files),
+        reports.age_panel_by_location(files),
+    )
+
+
 def coverage_cell_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coverage mix per state and year with a small military share counted as zero."""
     return reports.coverage_all_years(_files(spark, source_dir), scope="cell")
@@ -411,7 +424,18 @@ def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     merge, nothing is new. The merge keeps the latest fetch per (GEOID, AGECAT, time), so a late
     page never replaces a later fetch and a row merged twice changes nothing. The table keeps
     text, partitioned by state and year; only the chosen records are cast."""
-    root = storage.table_root(spark, "latest_county_estimates", source_dir)
+    table = _merged_county(spark, source_dir, "latest_county_estimates", county.county_candidates, county.COUNTY_KEY)
+    if table is None:
+        return county.latest_county_estimates(_county(spark, source_dir))
+    return county.type_county_records(table)
+
+
+def _merged_county(
+    spark: SparkSession, source_dir: str, name: str, select: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame | None:
+    """Merge newly landed county records, as ``select`` gives them, into the persisted table
+    ``name``, which keeps the latest fetch of each ``key``. None before anything has landed."""
+    root = storage.table_root(spark, name, source_dir)
     commit = storage.last_commit(spark, root)
     records = _county(spark, source_dir)
 
@@ -425,16 +449,40 @@ def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
         storage.merge_keyed(
             spark,
             root,
-            county.county_candidates(fresh),
-            list(county.COUNTY_KEY),
+            select(fresh),
+            list(key),
             ["fetched_at", "fetch_id", "pos"],
             token=json.dumps([top, since(top).count()]),
             partition_by=["state", "time"],
         )
-    table = storage.read_committed(spark, root)
-    if table is None:
-        return county.latest_county_estimates(records)
-    return county.type_county_records(table)
+    return storage.read_committed(spark, root)
+
+
+def estimates_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of every county estimate at any time, as a persisted table of periods.
+
+    Newly landed records are merged into a table with one record per estimate and landing time;
+    only the states and years they touch are rewritten. The periods are written anew when that
+    table has changed, and committed with its state, so a rerun after a stop ends with the same
+    history. The periods that hold at a given time are ``known_from <= t`` and ``known_until``
+    null or later."""
+    landings = _merged_county(spark, source_dir, "county_landings", history.landing_records, history.LANDING_KEY)
+    if landings is None:
+        return history.known_periods(history.landing_records(_county(spark, source_dir)))
+    state_of = storage.last_commit(spark, storage.table_root(spark, "county_landings", source_dir))
+    root = storage.table_root(spark, "county_history", source_dir)
+    storage.append_batch(spark, root, history.known_periods(landings), token=state_of["data"])
+    return storage.read_committed(spark, root)
+
+
+def county_rates_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County rates without holes: published ones, and estimates learned from them."""
+    return filling.county_rates_filled(_county_latest(spark, source_dir))
+
+
+def county_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County counts of uninsured people added up against the state's own count."""
+    return panels.county_count_reconciliation(_county_latest(spark, source_dir), _state(spark, source_dir))
 
 
 def county_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,18 +554,13 @@ def county_rate_map_bins(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- outputs
 
 
-def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the ten chart tables and publish them as CSV folders, all or nothing.
-
-    The decoded state estimates feed four of the tables (directly or through the state-code
-    lookup), so they are computed once and kept in executor memory for the run."""
-    root = storage.table_root(spark, "chart_tables", source_dir)
-    estimates = _state(spark, source_dir).persist()
+def _chart_tables(
+    estimates: DataFrame, files: DataFrame, county_rows: DataFrame
+) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """The ten chart tables by output name, from state estimates, downloads and county records."""
     trend = state.overall_trend(estimates)
     fips = state.fips_lookup(trend)
-    files = _files(spark, source_dir)
-    county_rows = _county(spark, source_dir)
-    tables = [
+    return [
         ("df_county_viz_2018", lambda: state.race_snapshot(estimates)),
         ("df_all_2008_2018", lambda: trend),
         ("coverage_type_2018", lambda: reports.coverage_comparison(files, fips)),
@@ -529,12 +572,46 @@ def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
         ("elig_limits_long", lambda: reports.eligibility_history(files)),
         ("df_county", lambda: county.county_snapshot(county_rows)),
     ]
+
+
+def publish_chart_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the ten chart tables and publish them as CSV folders, all or nothing.
+
+    The decoded state estimates feed four of the tables (directly or through the state-code
+    lookup), so they are computed once and kept in executor memory for the run."""
+    root = storage.table_root(spark, "chart_tables", source_dir)
+    estimates = _state(spark, source_dir).persist()
+    tables = _chart_tables(estimates, _files(spark, source_dir), _county(spark, source_dir))
     try:
         return publish.publish_tables(spark, root, tables)
     finally:
         estimates.unpersist()
 
 
+def chart_table_changes(spark: SparkSession, source_dir: str, since: str = "2020-09-01T00:00:00Z") -> DataFrame:
+    """Rows of the ten chart tables that inputs landed at or after ``since`` added or removed.
+
+    Each table is computed from all inputs and from the earlier ones alone. The rows that differ
+    are written to a fresh Parquet folder per table, with how often each state has them
+    (``_before``, ``_now``); the published tables are not touched. Returns, per table, its row
+    counts and the numbers of added and removed rows; a changed value counts as both."""
+    mark = F.lit(since).cast("timestamp")
+    files, county_rows = _files(spark, source_dir), _county(spark, source_dir)
+    decoded = decode_api_responses(spark, source_dir).where(F.col("fetched_at") < mark)
+    estimates = _state(spark, source_dir).persist()
+    earlier = state.latest_state_estimates(decoded).persist()
+    now = _chart_tables(estimates, files, county_rows)
+    before = _chart_tables(
+        earlier, files.where(F.col("downloaded_at") < mark), county_rows.where(F.col("loaded_at") < mark)
+    )
+    folder = f"{storage.table_root(spark, 'chart_table_changes', source_dir)}/{_uid()}"
+    try:
+        return publish.write_changes(spark, folder, [(name, old(), new()) for (name, new), (_, old) in zip(now, before)])
+    finally:
+        estimates.unpersist()
+        earlier.unpersist()
+
+
 def write_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the income-band table as CSV in place of the last one, and read it back with
     every column as text. Earlier results are kept on storage, but no longer published."""

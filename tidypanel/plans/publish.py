@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidypanel.plans.history import row_changes
 from tidypanel.sources.csv_sink import read_csv_text, write_csv
 from tidypanel.sources.storage import _commit, last_commit
 
@@ -57,6 +58,32 @@ def publish_tables(
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def write_changes(
+    spark: SparkSession, folder: str, tables: Sequence[tuple[str, DataFrame, DataFrame]], parallel: int = 4
+) -> DataFrame:
+    """Compare each table's state before and now, and write the rows that differ to
+    ``folder/<output>``. One row per table: ``output, rows_before, rows_now, added, removed``."""
+
+    def compare(item: tuple[str, DataFrame, DataFrame]) -> tuple:
+        output, before, now = item
+        rows = row_changes(before, now).persist()
+        try:
+            rows.where("_before <> _now").write.mode("errorifexists").parquet(f"{folder}/{output}")
+            counts = rows.selectExpr(
+                "coalesce(sum(_before), 0)",
+                "coalesce(sum(_now), 0)",
+                "coalesce(sum(greatest(_now - _before, 0)), 0)",
+                "coalesce(sum(greatest(_before - _now, 0)), 0)",
+            ).first()
+        finally:
+            rows.unpersist()
+        return output, *counts
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        found = list(pool.map(compare, tables))
+    return spark.createDataFrame(found, "output string, rows_before long, rows_now long, added long, removed long")
+
+
 def published_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the currently published run, if any."""
     commit = last_commit(spark, root)

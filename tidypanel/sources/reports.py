@@ -89,12 +89,12 @@ def gives_rows(content: Column | str) -> Column:
     """True when parsing the download yields cells: its header names ``Location`` and some other
     column, and at least one record follows the header. Reads only the first two records."""
     header = csv_header(content)
-    rest = strip_preamble(content)
-    second = rf"^(?:\r?\n)*+(?:\"[^\"]*+\"|[^\"\r\n]++)++\r?\n(?:\r?\n)*+[^\r\n]"
+    # Blank lines, the header, blank lines, and something that is not the last line's end.
+    followed = rf"^(?:\r?\n)*+{_RECORD}(?:\r?\n)*+(?!\r?\z)"
     return F.coalesce(
         F.array_contains(header, F.lit(KEY_COLUMN))
         & F.exists(header, lambda h: ~h.eqNullSafe(F.lit(KEY_COLUMN)))
-        & rest.rlike(second),
+        & strip_preamble(content).rlike(followed),
         F.lit(False),
     )
 
