@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidypanel.plans import audits, county, filling, history, panels, publish, reports, state
+from tidypanel.plans import audits, county, filling, history, panels, publish, reports, state, trends
 from tidypanel.sources import api, storage
 from tidypanel.sources import reports as report_files
 from tidypanel.sources.csv_sink import read_csv_text
@@ -480,6 +480,21 @@ def county_rates_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return filling.county_rates_filled(_county_latest(spark, source_dir))
 
 
+def county_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years in which a county's rates changed course, with the slopes before and after."""
+    return trends.county_trend_breaks(_county_latest(spark, source_dir))
+
+
+def county_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uninsured people and rates per county and year in age bands that don't overlap."""
+    return trends.county_age_bands(_county_latest(spark, source_dir))
+
+
+def expansion_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of the Medicaid expansion on county uninsured rates per age group."""
+    return trends.expansion_effect(_county_latest(spark, source_dir), state_year_panel(spark, source_dir))
+
+
 def county_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """County counts of uninsured people added up against the state's own count."""
     return panels.county_count_reconciliation(_county_latest(spark, source_dir), _state(spark, source_dir))

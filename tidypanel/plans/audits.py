@@ -6,7 +6,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -131,6 +131,41 @@ def location_name_audit(files: DataFrame, fips: DataFrame) -> DataFrame:
     return keyed_locs.join(keyed_names, "_k", "inner").select("location", "matched_name", "files")
 
 
+def outage_periods(outcomes: DataFrame) -> DataFrame:
+    """Unbroken runs of failed responses, in the order in which responses were fetched.
+
+    ``outcomes`` has ``response_id, fetched_at, failed``; copies count once. Responses between
+    two good ones that follow each other form a group, named by the earlier one. It is found
+    within hours first and then across them, by one row per hour, so that no task orders all
+    responses. Columns: ``first_response_id, started_at, failed, recovered_at, hours``.
+    """
+    moment = F.struct("fetched_at", "response_id")
+    rows = outcomes.distinct().withColumn("_hour", F.date_trunc("hour", "fetched_at"))
+    good = F.max(F.when(~F.col("failed"), moment))
+    hours = rows.groupBy("_hour").agg(good.alias("_good"))
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_hour", F.max("_good").over(earlier_hours).alias("_earlier"))
+    earlier = Window.partitionBy("_hour").orderBy("fetched_at", "response_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        rows.withColumn("_last", good.over(earlier))
+        .join(hours, "_hour")
+        .groupBy(F.coalesce("_last", "_earlier").alias("_after"))
+        .agg(
+            F.min(F.when(F.col("failed"), moment)).alias("first"),
+            F.count_if("failed").alias("failed"),
+            F.min(F.when(~F.col("failed"), F.col("fetched_at"))).alias("recovered_at"),
+        )
+    )
+    seconds = (F.unix_micros("recovered_at") - F.unix_micros("first.fetched_at")) / F.lit(1e6)
+    return runs.where("failed > 0").select(
+        F.col("first.response_id").alias("first_response_id"),
+        F.col("first.fetched_at").alias("started_at"),
+        "failed",
+        "recovered_at",
+        (seconds / 3600).alias("hours"),
+    )
+
+
 def report_revisions(files: DataFrame) -> DataFrame:
     """Downloads whose set of (location, column, value) cells differs from the previous
     download of the same path; layout-only changes give no row."""

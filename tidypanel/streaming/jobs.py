@@ -182,3 +182,23 @@ def fetch_status_daily(
     if stored is None:
         return spark.createDataFrame([], "day date, scope string, outcome string, responses bigint")
     return stored
+
+
+def collector_outages(
+    spark: SparkSession, source_dir: str, stream: DataFrame | None = None, name: str = "outages"
+) -> DataFrame:
+    """When the data source gave no usable answers, from responses as they land.
+
+    The stream decodes each response once and logs its outcome, three narrow columns, one commit
+    per micro-batch; a batch replayed after a restart is not logged again. Outages follow from
+    the whole log, because a response that lands late may lengthen, split or begin one."""
+    root = storage.table_root(spark, name, source_dir)
+    log = f"{root}/outcomes"
+    source = stream if stream is not None else landing_stream(spark, source_dir, "api_responses")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        outcomes = api.with_decoded(batch).select("response_id", "fetched_at", F.col("reason").isNotNull().alias("failed"))
+        storage.append_batch(spark, log, outcomes, str(batch_id))
+
+    _run(source.writeStream.foreachBatch(write_batch), f"{root}/_checkpoint")
+    return audits.outage_periods(storage.read_batches(spark, log, "response_id bigint, fetched_at timestamp, failed boolean"))
