@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tidypanel import jobs
@@ -44,3 +46,14 @@ def test_parsing_does_not_shuffle_by_key(spark, small_dir):
 def test_county_snapshot_pushes_the_year_into_the_scan(spark, small_dir):
     plan = _plan(jobs.county_snapshot(spark, small_dir))
     assert "EqualTo(time,2018)" in plan
+
+
+def test_county_panel_reads_only_the_wanted_years(spark, small_dir):
+    def years(df):
+        return {re.search(r"_p_time=(\d+)", file)[1] for file in df.inputFiles()}
+
+    assert years(jobs.select_panel(spark, small_dir, start=2010, end=2012)) == {"2010", "2011", "2012"}
+    assert years(jobs.rate_change_by_county(spark, small_dir)) == {"2008", "2018"}
+    assert jobs.select_panel(spark, small_dir, start=1990, end=1991).count() == 0
+    whole = jobs.latest_county_estimates(spark, small_dir).where("time between 2010 and 2012")
+    assert jobs.select_panel(spark, small_dir, start=2010, end=2012).count() == whole.count() > 0

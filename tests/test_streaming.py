@@ -72,3 +72,17 @@ def test_stream_parse_reports(spark, odd_dir, tmp_path):
     streaming.stream_parse_reports(spark, landing)
     _land(second, landing, "report_files", 2)
     _same(streaming.stream_parse_reports(spark, landing), reports.parse_report_files(files))
+
+
+def test_outages_with_late_responses_and_a_restart(spark, odd_dir, tmp_path):
+    responses = read_table(spark, odd_dir, "api_responses")
+    landing = str(tmp_path / "landing")
+    late, early = _two_parts(responses, "fetched_at")
+    _land(late, landing, "api_responses", 1)
+    streaming.collector_outages(spark, landing)
+    _land(early, landing, "api_responses", 2)
+    found = streaming.collector_outages(spark, landing)
+    outcomes = api.with_decoded(responses).select("response_id", "fetched_at", F.col("reason").isNotNull().alias("failed"))
+    _same(found, audits.outage_periods(outcomes))
+    assert found.agg(F.sum("failed")).first()[0] == api.quarantine_responses(responses).count()
+    _same(streaming.collector_outages(spark, landing), found)

@@ -9,7 +9,7 @@ the session's shared folder (``spark.checkpoint.dir``), in a folder derived from
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,11 +176,12 @@ def select_panel(
 ) -> DataFrame:
     """Uninsured percent of the stored county or state panel for a category kind (``AGECAT``
     or, for states, ``RACECAT``) and a year range; an open end keeps all later years. The
-    year bounds are applied before anything else, so they reach the scans."""
+    year bounds are applied before anything else; of the county panel only these years are read."""
     if level == "county":
         if category != "AGECAT":
             raise ValueError("county estimates are only kept by age category")
-        rows = _county_latest(spark, source_dir).select(
+        years = range(start, 10_000 if end is None else end + 1)
+        rows = latest_county_estimates(spark, source_dir, years).select(
             F.col("GEOID").alias("geo"), "time", F.col("AGECAT").alias("category"), "PCTUI_PT"
         )
     elif level == "state":
@@ -416,25 +417,39 @@ def distinct_county_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return county.distinct_county_records(_county(spark, source_dir))
 
 
-def latest_county_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_county_estimates(
+    spark: SparkSession, source_dir: str, years: Container[int] | None = None
+) -> DataFrame:
     """Upsert newly landed county records into the persisted latest-estimate table.
 
     Increments are taken by landing time: rows at or after the last merged one, since more may
     land at that very time, and rows without one. If there are as many of them as at the last
     merge, nothing is new. The merge keeps the latest fetch per (GEOID, AGECAT, time), so a late
     page never replaces a later fetch and a row merged twice changes nothing. The table keeps
-    text, partitioned by state and year; only the chosen records are cast."""
-    table = _merged_county(spark, source_dir, "latest_county_estimates", county.county_candidates, county.COUNTY_KEY)
+    text, partitioned by state and year; only the chosen records are cast. With ``years``, only the
+    partitions of these years are read."""
+
+    def wanted(values: list[str | None]) -> bool:
+        year = values[1] or ""
+        return years is None or not year.isdigit() or int(year) in years
+
+    table = _merged_county(spark, source_dir, "latest_county_estimates", county.county_candidates, county.COUNTY_KEY, wanted)
     if table is None:
         return county.latest_county_estimates(_county(spark, source_dir))
     return county.type_county_records(table)
 
 
 def _merged_county(
-    spark: SparkSession, source_dir: str, name: str, select: Callable[[DataFrame], DataFrame], key: Sequence[str]
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    select: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    wanted: Callable[[list[str | None]], bool] | None = None,
 ) -> DataFrame | None:
     """Merge newly landed county records, as ``select`` gives them, into the persisted table
-    ``name``, which keeps the latest fetch of each ``key``. None before anything has landed."""
+    ``name``, which keeps the latest fetch of each ``key``, and read its ``wanted`` partitions
+    (state, year). None before anything has landed."""
     root = storage.table_root(spark, name, source_dir)
     commit = storage.last_commit(spark, root)
     records = _county(spark, source_dir)
@@ -455,7 +470,7 @@ def _merged_county(
             token=json.dumps([top, since(top).count()]),
             partition_by=["state", "time"],
         )
-    return storage.read_committed(spark, root)
+    return storage.read_committed(spark, root, wanted)
 
 
 def estimates_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -542,7 +557,7 @@ def county_top_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rate_change_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of each county's rate from 2008 to 2018 per age group."""
-    return county.rate_change_by_county(_county_latest(spark, source_dir))
+    return county.rate_change_by_county(latest_county_estimates(spark, source_dir, (2008, 2018)))
 
 
 def county_suppression_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 from urllib.parse import unquote
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -136,11 +136,19 @@ def _read_version(spark: SparkSession, root: str, commit: dict) -> DataFrame:
     return _reader(spark, commit).parquet(f"{root}/{commit['data']}")
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current version of a keyed table, or None before its first commit."""
+def read_committed(
+    spark: SparkSession, root: str, keep: Callable[[list[str | None]], bool] | None = None
+) -> DataFrame | None:
+    """The current version of a keyed table, or None before its first commit. Of a partitioned
+    one, only the partitions whose values ``keep`` accepts are listed and read."""
     commit = last_commit(spark, root)
     if commit is None:
         return None
+    if keep is not None and commit.get("parts"):
+        parts = {key: folder for key, folder in json.loads(commit["parts"]).items() if keep(json.loads(key))}
+        if not parts:
+            return spark.createDataFrame([], StructType.fromJson(json.loads(commit["schema"])))
+        commit["parts"] = json.dumps(parts)
     return _read_version(spark, root, commit)
 
 
