@@ -14,7 +14,7 @@ from collections.abc import Callable, Container, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidypanel.plans import audits, county, filling, history, panels, publish, reports, state, trends
+from tidypanel.plans import audits, county, filling, history, panels, peers, publish, reports, state, trends
 from tidypanel.sources import api, storage
 from tidypanel.sources import reports as report_files
 from tidypanel.sources.csv_sink import read_csv_text
@@ -495,6 +495,19 @@ def county_rates_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return filling.county_rates_filled(_county_latest(spark, source_dir))
 
 
+def county_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of counties whose rates developed alike. The groups' curves are written to the
+    persisted table ``county_peer_curves``, which ``county_peer_curves`` reads."""
+    groups, curves = peers.county_peer_groups(_county_latest(spark, source_dir))
+    storage.append_batch(spark, storage.table_root(spark, "county_peer_curves", source_dir), curves, token=_uid())
+    return groups
+
+
+def county_peer_curves(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The curves that the last run of ``county_peer_groups`` wrote, or None before the first."""
+    return storage.read_committed(spark, storage.table_root(spark, "county_peer_curves", source_dir))
+
+
 def county_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years in which a county's rates changed course, with the slopes before and after."""
     return trends.county_trend_breaks(_county_latest(spark, source_dir))

@@ -77,7 +77,7 @@ class RateModel:
         return age != other_age, abs(time - other_time), self.cells[j]
 
 
-def _unfold(histories: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+def unfold(histories: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
     """County, cell and rate (NaN for none) of every entry of a batch's histories."""
     entries = histories.flatten()
     owner = np.repeat(np.arange(len(histories)), np.asarray(histories.value_lengths()))
@@ -107,7 +107,7 @@ def fit_rates(histories: DataFrame, model: RateModel, rounds: int = 6) -> RateMo
     def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(model.cells), 9), np.int64)
         for batch in batches:
-            owner, cell, rate, _ = _unfold(batch.column(0))
+            owner, cell, rate, _ = unfold(batch.column(0))
             known = ~np.isnan(rate)
             owner, cell, rate = owner[known], cell[known], rate[known]
             f1, f2 = model.county_numbers(owner, cell, rate, batch.num_rows)[owner].T
@@ -142,7 +142,7 @@ def county_rates_filled(latest: DataFrame, rounds: int = 6, ridge: float = 1.0)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, cell, rate, entries = _unfold(batch.column("history"))
+            owner, cell, rate, entries = unfold(batch.column("history"))
             known = ~np.isnan(rate)
             numbers = model.county_numbers(owner[known], cell[known], rate[known], batch.num_rows)
             estimate = model.typical[cell] + (model.weights[cell] * numbers[owner]).sum(1)
