@@ -308,7 +308,7 @@ def remove_repeats(
         open_ = runs.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
         return texts.join(open_.hint("shuffle_hash"), "id").select("id", "text", "ranges")
 
-    edges = compared(within(runs), ANCHORS[1])
+    edges = stored(compared(within(runs), ANCHORS[1]), "edge-runs")
     windows = (
         within(edges)
         .mapInArrow(_edge_windows(least), "name long, id long, place long")
