@@ -14,7 +14,7 @@ from collections.abc import Callable, Container, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidypanel.plans import audits, county, filling, history, panels, peers, publish, reports, state, trends
+from tidypanel.plans import audits, county, filling, forecasts, history, panels, peers, publish, reports, state, trends
 from tidypanel.sources import api, storage
 from tidypanel.sources import reports as report_files
 from tidypanel.sources.csv_sink import read_csv_text
@@ -495,6 +495,11 @@ def county_rates_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return filling.county_rates_filled(_county_latest(spark, source_dir))
 
 
+def county_rate_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """County rates of the three years after the last published one, each with a range."""
+    return forecasts.county_rate_forecast(_county_latest(spark, source_dir))
+
+
 def county_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of counties whose rates developed alike. The groups' curves are written to the
     persisted table ``county_peer_curves``, which ``county_peer_curves`` reads."""
