@@ -446,10 +446,11 @@ def _merged_county(
     select: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     wanted: Callable[[list[str | None]], bool] | None = None,
+    partition_by: Sequence[str] = ("state", "time"),
 ) -> DataFrame | None:
     """Merge newly landed county records, as ``select`` gives them, into the persisted table
-    ``name``, which keeps the latest fetch of each ``key``, and read its ``wanted`` partitions
-    (state, year). None before anything has landed."""
+    ``name``, which keeps the latest fetch of each ``key``, and read its ``wanted`` partitions.
+    None before anything has landed."""
     root = storage.table_root(spark, name, source_dir)
     commit = storage.last_commit(spark, root)
     records = _county(spark, source_dir)
@@ -468,7 +469,7 @@ def _merged_county(
             list(key),
             ["fetched_at", "fetch_id", "pos"],
             token=json.dumps([top, since(top).count()]),
-            partition_by=["state", "time"],
+            partition_by=partition_by,
         )
     return storage.read_committed(spark, root, wanted)
 
@@ -477,11 +478,13 @@ def estimates_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was known of every county estimate at any time, as a persisted table of periods.
 
     Newly landed records are merged into a table with one record per estimate and landing time;
-    only the states and years they touch are rewritten. The periods are written anew when that
+    only the states they touch are rewritten. The periods are written anew when that
     table has changed, and committed with its state, so a rerun after a stop ends with the same
     history. The periods that hold at a given time are ``known_from <= t`` and ``known_until``
     null or later."""
-    landings = _merged_county(spark, source_dir, "county_landings", history.landing_records, history.LANDING_KEY)
+    landings = _merged_county(
+        spark, source_dir, "county_landings", history.landing_records, history.LANDING_KEY, partition_by=["state"]
+    )
     if landings is None:
         return history.known_periods(history.landing_records(_county(spark, source_dir)))
     state_of = storage.last_commit(spark, storage.table_root(spark, "county_landings", source_dir))
