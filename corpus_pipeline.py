@@ -13,11 +13,25 @@ from tidypanel.llm import jaccard, lengths, packing, quality, repeats
 from tidypanel.llm.tables import read_corpus, stored
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``others``, where no column that an
+    operator adds can replace them."""
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from what an operator made of ``_wrapped(docs)``."""
+    return wrapped.select(
+        *[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns]
+    )
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text more likely belongs to the bad ones among the labels."""
     labels = read_corpus(spark, source_dir, "labels").select("doc_id", "quality")
     model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return quality.score_quality(docs, model, score_col="_score").where("_score >= 0.5").drop("_score")
+    return _unwrapped(quality.score_quality(_wrapped(docs), model).where("score >= 0.5"), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -29,13 +43,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove strings of 100 bytes or more that came before, in whole characters. ``n_chars``
-    follows the text."""
-    cut = repeats.remove_repeats(docs, whole_characters=True)
-    text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    """Remove strings of 100 bytes or more that came before, in whole characters. ``n_chars``,
+    if there is one, follows the text."""
+    cut = repeats.remove_repeats(_wrapped(docs), whole_characters=True)
+    changed = F.col("n_removed") > 0
+    text = F.when(changed, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(changed, F.length(text)).otherwise(F.col("others.n_chars"))
+        cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _unwrapped(cut.withColumn("text", text), docs)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
