@@ -57,3 +57,7 @@ def test_county_panel_reads_only_the_wanted_years(spark, small_dir):
     assert jobs.select_panel(spark, small_dir, start=1990, end=1991).count() == 0
     whole = jobs.latest_county_estimates(spark, small_dir).where("time between 2010 and 2012")
     assert jobs.select_panel(spark, small_dir, start=2010, end=2012).count() == whole.count() > 0
+
+
+def test_report_revisions_compares_downloads_without_a_row_per_cell(spark, small_dir):
+    assert "Generate" not in _plan(jobs.report_revisions(spark, small_dir))

@@ -177,36 +177,39 @@ def report_revisions(files: DataFrame) -> DataFrame:
         .select("path", "file_id", "previous_file_id")
         .where(F.col("previous_file_id").isNotNull())
     )
-    cells = (
-        parse_report_files(files)
-        .select("file_id", F.to_json(F.struct("location", "column", "value")).alias("cell"))
-        .distinct()
-    )
-    current = cells.join(pairs.select("file_id", "previous_file_id"), "file_id")
-    previous = cells.select(F.col("file_id").alias("previous_file_id"), "cell").join(
-        pairs.select("file_id", "previous_file_id"), "previous_file_id"
-    )
-    added = (
-        current.join(previous, ["file_id", "previous_file_id", "cell"], "left_anti")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("added"))
-    )
-    removed = (
-        previous.join(current, ["file_id", "previous_file_id", "cell"], "left_anti")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("removed"))
-    )
-    out = pairs.join(added, "file_id", "left").join(removed, "file_id", "left")
-    out = out.select(
-        "path",
-        "file_id",
-        "previous_file_id",
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
+    # Packed files are far larger once parsed than their size on disk suggests. Sort-merge joins keep
+    # Spark from gathering them in one place because of that size.
+    cells = report_cell_sets(files).hint("merge")
+    now, before = F.col("now.cells"), F.col("before.cells")
+    out = (
+        pairs.alias("pair")
+        .join(cells.alias("now"), F.col("pair.file_id") == F.col("now.file_id"))
+        .join(cells.alias("before"), F.col("pair.previous_file_id") == F.col("before.file_id"))
+        .select(
+            "pair.*",
+            F.size(F.array_except(now, before)).cast("bigint").alias("added"),
+            F.size(F.array_except(before, now)).cast("bigint").alias("removed"),
+        )
     )
     return out.where((F.col("added") > 0) | (F.col("removed") > 0))
 
 
+def report_cell_sets(files: DataFrame) -> DataFrame:
+    """``file_id`` and ``cells``, the distinct (location, column, value) cells of each parseable
+    download as texts. A download has few cells, since only its first records count."""
+    recs = with_records(files)
+
+    def texts(record):
+        def cell(name, i):
+            return F.struct(_location(record).alias("location"), name.alias("column"), F.get(record, i).alias("value"))
+
+        named = F.filter(F.transform("header", cell), lambda c: ~c["column"].eqNullSafe(F.lit(KEY_COLUMN)))
+        return F.transform(named, lambda c: F.to_json(c))
+
+    body = F.when(F.col("parseable"), F.slice("records", 2, BODY_RECORDS))
+    return recs.select("file_id", F.array_distinct(F.flatten(F.transform(body, texts))).alias("cells"))
+
+
 def report_download_summary(files: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Per path: downloads, parseable downloads, flagged downloads, first and last download."""
     flagged = quarantine.select("file_id", F.lit(1).alias("flagged"))
