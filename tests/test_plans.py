@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tidypanel import jobs
+from tidypanel.operators.latest import latest_by_key
+from tidypanel.plans import county
 from tidypanel.sources import reports
 from tidypanel.sources.tables import read_table
 
@@ -61,3 +63,16 @@ def test_county_panel_reads_only_the_wanted_years(spark, small_dir):
 
 def test_report_revisions_compares_downloads_without_a_row_per_cell(spark, small_dir):
     assert "Generate" not in _plan(jobs.report_revisions(spark, small_dir))
+
+
+def _read_side(df) -> str:
+    """What a plan does before it deals rows out by key for the first time."""
+    return _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_merging_county_records_deals_them_out_before_sorting(spark, small_dir):
+    records = county.county_candidates(read_table(spark, small_dir, "county_estimates"))
+    merged = latest_by_key(records, county.COUNTY_KEY, ["fetched_at", "fetch_id", "pos"], deal_by=["GEOID"])
+    assert "Sort" not in _read_side(merged)
+    plain = latest_by_key(records, county.COUNTY_KEY, ["fetched_at", "fetch_id", "pos"]).select(merged.columns)
+    assert merged.exceptAll(plain).count() == plain.exceptAll(merged).count() == 0

@@ -470,6 +470,7 @@ def _merged_county(
             ["fetched_at", "fetch_id", "pos"],
             token=json.dumps([top, since(top).count()]),
             partition_by=partition_by,
+            deal_by=["GEOID"],
         )
     return storage.read_committed(spark, root, wanted)
 

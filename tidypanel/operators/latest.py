@@ -1,9 +1,11 @@
 """Latest-record selection and per-group top-k, written to survive skewed keys.
 
-``latest_by_key`` is one hash aggregate of ``max(struct(order..., payload...))``: partial
+``latest_by_key`` is one aggregate of ``max(struct(order..., payload...))``: partial
 aggregation keeps one candidate per key and task before the shuffle, so a key that is fetched
 many times (or a state that holds a tenth of all records) never gathers its raw rows in one
-place. Duplicated rows collapse for free.
+place. Duplicated rows collapse for free. Spark sorts the rows of a task for that. Where nearly
+every row has a key of its own, this sorts whole files for nothing, so such rows can be dealt to
+their tasks first.
 """
 
 from __future__ import annotations
@@ -19,15 +21,21 @@ def latest_by_key(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str] | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (later columns break ties).
 
+    ``deal_by`` names columns of the key for tables with few rows per key: rows that are equal in
+    them go to the same task before anything is sorted, so a task sorts its share of the shuffle,
+    not all it has read.
+
     Output columns: the keys, then ``order`` and ``payload`` columns.
     """
     if payload is None:
         payload = [c for c in df.columns if c not in set(keys) | set(order)]
     best = F.max(F.struct(*[F.col(c) for c in list(order) + list(payload)])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
+    dealt = df.repartition(*deal_by) if deal_by else df
+    out = dealt.groupBy(*keys).agg(best)
     return out.select(*[F.col(k) for k in out.columns if k != "_best"], "_best.*")
 
 
