@@ -8,7 +8,7 @@ import pytest
 
 from tidypanel import jobs
 from tidypanel.operators.latest import latest_by_key
-from tidypanel.plans import county
+from tidypanel.plans import county, trends
 from tidypanel.sources import reports
 from tidypanel.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def test_merging_county_records_deals_them_out_before_sorting(spark, small_dir):
     assert "Sort" not in _read_side(merged)
     plain = latest_by_key(records, county.COUNTY_KEY, ["fetched_at", "fetch_id", "pos"]).select(merged.columns)
     assert merged.exceptAll(plain).count() == plain.exceptAll(merged).count() == 0
+
+
+def test_trend_breaks_deal_rates_out_before_gathering_them(spark, small_dir):
+    latest = jobs.latest_county_estimates(spark, small_dir)
+    assert "Aggregate" not in _read_side(trends.county_trend_breaks(latest))

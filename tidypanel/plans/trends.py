@@ -76,7 +76,8 @@ def county_trend_breaks(latest: DataFrame, penalty: float = 40.0, shortest: int
     """
     rated = latest.where(F.col("PCTUI_PT").isNotNull())
     entry = F.struct("time", "AGECAT", F.col("PCTUI_PT").alias("rate"))
-    histories = rated.groupBy("GEOID").agg(F.array_sort(F.collect_list(entry)).alias("history"))
+    entries = rated.select("GEOID", entry.alias("entry")).repartition("GEOID")  # else each task sorts all it has read
+    histories = entries.groupBy("GEOID").agg(F.array_sort(F.collect_list("entry")).alias("history"))
 
     def breaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
