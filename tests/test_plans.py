@@ -8,7 +8,7 @@ import pytest
 
 from tidypanel import jobs
 from tidypanel.operators.latest import latest_by_key
-from tidypanel.plans import county, trends
+from tidypanel.plans import county, filling, trends
 from tidypanel.sources import reports
 from tidypanel.sources.tables import read_table
 
@@ -81,3 +81,8 @@ def test_merging_county_records_deals_them_out_before_sorting(spark, small_dir):
 def test_trend_breaks_deal_rates_out_before_gathering_them(spark, small_dir):
     latest = jobs.latest_county_estimates(spark, small_dir)
     assert "Aggregate" not in _read_side(trends.county_trend_breaks(latest))
+
+
+def test_county_histories_deal_estimates_out_before_gathering_them(spark, small_dir):
+    latest = jobs.latest_county_estimates(spark, small_dir)
+    assert "Aggregate" not in _read_side(filling.county_histories(latest, [(2008, "0"), (2009, "0")]))

@@ -95,8 +95,10 @@ def county_histories(latest: DataFrame, cells: list[tuple[int, str]]) -> DataFra
     entry = F.struct("cell", "state", F.col("PCTUI_PT").alias("rate"))
     return (
         latest.join(numbered, ["time", "AGECAT"])
+        .select("GEOID", entry.alias("entry"))
+        .repartition("GEOID")  # else each task sorts all it has read
         .groupBy("GEOID")
-        .agg(F.array_sort(F.collect_list(entry)).alias("history"))
+        .agg(F.array_sort(F.collect_list("entry")).alias("history"))
     )
 
 
