@@ -86,3 +86,7 @@ def test_trend_breaks_deal_rates_out_before_gathering_them(spark, small_dir):
 def test_county_histories_deal_estimates_out_before_gathering_them(spark, small_dir):
     latest = jobs.latest_county_estimates(spark, small_dir)
     assert "Aggregate" not in _read_side(filling.county_histories(latest, [(2008, "0"), (2009, "0")]))
+
+
+def test_age_bands_are_summed_up_without_sorting_the_table(spark, small_dir):
+    assert "Sort" not in _plan(trends.county_age_bands(jobs.latest_county_estimates(spark, small_dir)))

@@ -211,17 +211,21 @@ def county_age_bands(latest: DataFrame) -> DataFrame:
     The published groups '0' to '3' (0-64, 18-64, 40-64, 50-64) lie within each other, so each
     band is a group less the next one. ``people`` are those the rates refer to. Published values
     are rounded, so a result may be negative or above 1; it is left as it is.
+
+    A group has one row per county and year. Its numbers are picked one by one, since Spark adds up
+    plain numbers without sorting the table, as it would for structs.
     """
     people = F.when(F.col("PCTUI_PT") != 0, F.col("NUI_PT") / (F.col("PCTUI_PT") / 100))
     groups = latest.groupBy("GEOID", "time").agg(
         *[
-            F.max(F.when(F.col("AGECAT") == str(g), F.struct("NUI_PT", people.alias("people")))).alias(f"g{g}")
+            F.max(F.when(F.col("AGECAT") == str(g), value)).alias(f"{name}{g}")
             for g in range(4)
+            for name, value in (("number", F.col("NUI_PT")), ("people", people))
         ]
     )
 
     def band(name: str, group: int, inner: int | None):
-        values = [F.col(f"g{group}.{v}") - (F.col(f"g{inner}.{v}") if inner else F.lit(0)) for v in ("NUI_PT", "people")]
+        values = [F.col(f"{v}{group}") - (F.col(f"{v}{inner}") if inner else F.lit(0)) for v in ("number", "people")]
         return F.struct(F.lit(name).alias("band"), values[0].alias("number_uninsured"), values[1].alias("people"))
 
     bands = [band("0-17", 0, 1), band("18-39", 1, 2), band("40-49", 2, 3), band("50-64", 3, None)]
