@@ -90,3 +90,8 @@ def test_county_histories_deal_estimates_out_before_gathering_them(spark, small_
 
 def test_age_bands_are_summed_up_without_sorting_the_table(spark, small_dir):
     assert "Sort" not in _plan(trends.county_age_bands(jobs.latest_county_estimates(spark, small_dir)))
+
+
+@pytest.mark.parametrize("scope", ["row"])
+def test_county_rates_deal_records_out_before_sorting(spark, small_dir, scope):
+    assert "Sort" not in _read_side(county.county_rates(read_table(spark, small_dir, "county_estimates"), scope))

@@ -69,6 +69,7 @@ def latest_county_records(county: DataFrame) -> DataFrame:
         list(COUNTY_KEY),
         ["fetched_at", "fetch_id", "pos"],
         list(COUNTY_TEXT) + ["NUI_PT", "PCTUI_PT"],
+        deal_by=["GEOID"],
     )
 
 
