@@ -88,6 +88,12 @@ def test_county_histories_deal_estimates_out_before_gathering_them(spark, small_
     assert "Aggregate" not in _read_side(filling.county_histories(latest, [(2008, "0"), (2009, "0")]))
 
 
+def test_county_histories_send_only_the_cells_to_all_tasks(spark, small_dir):
+    latest = jobs.latest_county_estimates(spark, small_dir)
+    plan = _plan(filling.county_histories(latest, [(2008, "0"), (2009, "0")]))
+    assert "BuildRight" in plan and plan.count("hashpartitioning") == 1
+
+
 def test_age_bands_are_summed_up_without_sorting_the_table(spark, small_dir):
     assert "Sort" not in _plan(trends.county_age_bands(jobs.latest_county_estimates(spark, small_dir)))
 

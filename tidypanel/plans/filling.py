@@ -94,7 +94,7 @@ def county_histories(latest: DataFrame, cells: list[tuple[int, str]]) -> DataFra
     )
     entry = F.struct("cell", "state", F.col("PCTUI_PT").alias("rate"))
     return (
-        latest.join(numbered, ["time", "AGECAT"])
+        latest.join(F.broadcast(numbered), ["time", "AGECAT"])  # else estimates are dealt out by cell first
         .select("GEOID", entry.alias("entry"))
         .repartition("GEOID")  # else each task sorts all it has read
         .groupBy("GEOID")
